@@ -27,24 +27,31 @@ JSON_OPTIONS = {
 _QUOTED_NON_FINITE = {'"NaN"': "NaN", '"Infinity"': "Infinity", '"-Infinity"': "-Infinity"}
 
 
-def hourly_struct(variables: Sequence[str]) -> T.StructType:
+def hourly_struct(variables: Sequence[str], element: T.DataType = T.StringType()) -> T.StructType:
+    """``hourly`` with time as text and each variable as an array of ``element``."""
     fields = [T.StructField("time", T.ArrayType(T.StringType()))]
-    fields += [T.StructField(v, T.ArrayType(T.StringType())) for v in variables if v != "time"]
+    fields += [T.StructField(v, T.ArrayType(element)) for v in variables if v != "time"]
     return T.StructType(fields)
 
 
-def document_schema(variables: Sequence[str]) -> T.ArrayType:
-    return T.ArrayType(T.StructType([T.StructField("hourly", hourly_struct(variables))]))
+def document_schema(variables: Sequence[str], element: T.DataType = T.StringType()) -> T.ArrayType:
+    return T.ArrayType(T.StructType([T.StructField("hourly", hourly_struct(variables, element))]))
 
 
 def _wrapped(body: Column) -> Column:
     return F.concat(F.lit("["), body, F.lit("]"))
 
 
-def parse_document(body: Column, variables: Sequence[str]) -> Column:
+def parse_document(body: Column, variables: Sequence[str],
+                   element: T.DataType = T.StringType()) -> Column:
     """Array holding the parsed top-level value; NULL when the body is not
-    valid JSON, and also when it is valid but not an object or null."""
-    return F.from_json(_wrapped(body), document_schema(variables), JSON_OPTIONS)
+    valid JSON, and also when it is valid but not an object or null.
+
+    With ``element`` DoubleType, numbers are read straight into doubles, which
+    is several times faster than rendering each one as text; an array holding
+    any element that is not a number or NaN token then comes back NULL.
+    """
+    return F.from_json(_wrapped(body), document_schema(variables, element), JSON_OPTIONS)
 
 
 def is_single_json_value(body: Column) -> Column:

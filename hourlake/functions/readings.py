@@ -13,47 +13,67 @@ from pyspark.sql import functions as F
 
 from hourlake import config
 
-# A decimal number: optional sign, digits with an optional fraction (or a bare
-# fraction), optional exponent. Surrounding blanks are tolerated.
-DECIMAL_TEXT = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*$"
+# Letters the double parser accepts outside decimal notation: hexadecimal
+# floats (x, p), type suffixes (d, f) and the words NaN, Infinity and inf.
+# Text holding any of them is not a decimal number.
+NON_DECIMAL_LETTERS = "xXpPdDfFaAnNiItTyY"
 
-# A calendar time written YYYY-MM-DDTHH:MM, optionally with :SS.
-TIME_TEXT = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2})?$"
+# Digit masks of a calendar time written YYYY-MM-DDTHH:MM, optionally with :SS.
+TIME_MASKS = ("9999-99-99T99:99", "9999-99-99T99:99:99")
+
+
+def decimal_value(text: Column) -> Column:
+    """Decimal text to a double (infinite when the exponent overflows), else NULL.
+
+    The native cast reads decimal notation with surrounding blanks; text with
+    letters other than an exponent marker is rejected first.
+    """
+    decimal_only = F.length(F.translate(text, NON_DECIMAL_LETTERS, "")) == F.length(text)
+    return F.when(decimal_only, text.try_cast("double"))
+
+
+def finite(value: Column) -> Column:
+    """The value when it is a finite double, else NULL."""
+    return F.when(F.abs(value) < F.lit(float("inf")), value)
+
+
+def whole(value: Column) -> Column:
+    """A finite double with no fraction as a long, else NULL."""
+    return F.when(value == F.floor(value), value.try_cast("long"))
 
 
 def read_measure(text: Column) -> Column:
-    """Decimal text to a finite double, else NULL."""
-    value = F.when(text.rlike(DECIMAL_TEXT), F.trim(text).try_cast("double"))
-    return F.when(~F.isnan(value) & (F.abs(value) != F.lit(float("inf"))), value)
+    """Decimal text to a finite double, else NULL.
+
+    For typing many columns, prefer applying decimal_value in one projection
+    and finite in the next, so each text is read once.
+    """
+    return finite(decimal_value(text))
 
 
 def read_code(text: Column) -> Column:
     """Decimal text with no fraction to a long, else NULL."""
-    value = read_measure(text)
-    return F.when(value == F.floor(value), value.try_cast("long"))
+    return whole(read_measure(text))
 
 
-def _part(text: Column, start: int, length: int) -> Column:
-    return F.nullif(F.substring(text, start, length), F.lit("")).try_cast("int")
+def _well_formed(text: Column) -> Column:
+    return F.translate(text, "0123456789", "9999999999").isin(*TIME_MASKS)
+
+
+def is_valid_time(text: Column) -> Column:
+    """True for a calendar time written YYYY-MM-DDTHH:MM or YYYY-MM-DDTHH:MM:SS."""
+    return (text.isNotNull() & _well_formed(text)
+            & text.try_cast("timestamp_ntz").isNotNull())
 
 
 def parse_local_time(text: Column) -> Column:
     """Time text as a timestamp labelled UTC without any shift; NULL if invalid.
 
     Times in payloads are local wall-clock times with no offset. They are kept
-    as they are and labelled UTC, so date and hour stay local.
+    as they are and labelled UTC (jobs pin the session time zone to UTC), so
+    date and hour stay local.
     """
-    stamp = F.try_make_timestamp(
-        _part(text, 1, 4), _part(text, 6, 2), _part(text, 9, 2),
-        _part(text, 12, 2), _part(text, 15, 2),
-        F.coalesce(_part(text, 18, 2), F.lit(0)),
-        F.lit("UTC"),
-    )
-    return F.when(text.rlike(TIME_TEXT), stamp)
-
-
-def is_valid_time(text: Column) -> Column:
-    return text.isNotNull() & parse_local_time(text).isNotNull()
+    return F.when(_well_formed(text), text.try_cast("timestamp"))
 
 
 def local_date(text: Column) -> Column:

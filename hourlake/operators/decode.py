@@ -22,6 +22,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from hourlake.functions import payload_json, readings
 
@@ -30,14 +31,14 @@ BODY_STATUSES = ("invalid_json", "missing_hourly", "empty_series", "ragged", "ba
 
 
 def _parsed(body: Column, variables: Sequence[str]) -> Column:
-    """Parse each body exactly once.
+    """Parse each body once, reading hourly numbers straight into doubles.
 
     The parse result feeds several checks. Emitting it through a one-row
     generator keeps it an attribute of its own: the optimizer cannot substitute
     the parse into each check or push a status filter below it, which would
     parse the same body once per reference.
     """
-    doc = payload_json.parse_document(body, variables)
+    doc = payload_json.parse_document(body, variables, T.DoubleType())
 
     def fields(d: Column) -> Column:
         value = F.try_element_at(d, F.lit(1))
@@ -51,15 +52,35 @@ def _parsed(body: Column, variables: Sequence[str]) -> Column:
     return F.inline_outer(F.transform(F.array(doc), fields))
 
 
+def _needs_text(variables: Sequence[str]) -> Column:
+    """True when the number parse cannot stand alone: some variable array is
+    NULL (absent, not an array, or holding text, JSON null or another non-number)
+    or holds a NULL element. Those payloads are re-read with text elements."""
+    hourly = F.col("hourly")
+    out = F.lit(False)
+    for v in variables:
+        arr = hourly[v]
+        out = out | arr.isNull() | F.exists(arr, lambda x: x.isNull())
+    return hourly.isNotNull() & out
+
+
+def _text_parsed(body: Column, needs_text: Column, variables: Sequence[str]) -> Column:
+    """The text-element parse, evaluated only for payloads that need it."""
+    doc = payload_json.parse_document(body, variables)
+    hourly = F.when(needs_text, F.try_element_at(doc, F.lit(1))["hourly"])
+    return F.inline_outer(F.array(F.struct(hourly.alias("hourly_text"))))
+
+
 def _status(variables: Sequence[str]) -> Column:
     hourly = F.col("hourly")
+    text = F.col("hourly_text")
     time = hourly["time"]
     n = F.size(time)
     ragged = F.lit(False)
     for v in variables:
         if v == "time":
             continue
-        arr = hourly[v]
+        arr = F.coalesce(text[v].cast("array<string>"), hourly[v].cast("array<string>"))
         ragged = ragged | F.coalesce(arr.isNotNull() & (F.size(arr) != n), F.lit(False))
     bad_time = F.exists(time, lambda t: ~readings.is_valid_time(t))
     return (
@@ -77,10 +98,13 @@ def _status(variables: Sequence[str]) -> Column:
 
 def decode(payloads: DataFrame, variables: Sequence[str]) -> DataFrame:
     """All payload columns plus ``status``, ``fetched``, ``hours`` and the
-    parsed ``hourly`` struct (NULL unless the body held one)."""
+    parsed hourly arrays: ``hourly`` with numbers as doubles, and
+    ``hourly_text`` with elements as text for payloads the number parse
+    cannot represent (NULL otherwise)."""
     cols = [c for c in payloads.columns if c != "status"]
     parsed = payloads.select(*cols, F.col("status").alias("transport_status"),
                              _parsed(F.col("body"), variables))
+    parsed = parsed.select("*", _text_parsed(F.col("body"), _needs_text(variables), variables))
     time = F.col("hourly")["time"]
     fetched = ((F.col("transport_status") == F.lit("ok"))
                & ~F.col("status").isin(*NOT_FETCHED_BODY_STATUSES))
@@ -91,6 +115,17 @@ def decode(payloads: DataFrame, variables: Sequence[str]) -> DataFrame:
             .withColumn("fetched", fetched))
 
 
+def typed_arrays(variables: Sequence[str]) -> dict[str, Column]:
+    """Per variable, its elements as doubles (NULL where unreadable, NaN and
+    infinities kept for the caller to drop): straight from the number parse, or
+    read from text for payloads that needed the text parse."""
+    out = {}
+    for v in variables:
+        from_text = F.transform(F.col("hourly_text")[v], lambda x: readings.decimal_value(x))
+        out[v] = F.when(F.col("hourly_text").isNotNull(), from_text).otherwise(F.col("hourly")[v])
+    return out
+
+
 def decode_payloads(payloads: DataFrame, variables: Sequence[str]) -> DataFrame:
     """The classification report: one row per payload of the input."""
     return decode(payloads, variables).select(

@@ -10,48 +10,61 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hourlake import schemas
 from hourlake.functions import payload_json, readings
+from hourlake.operators import decode as decode_ops
 
 
-def _zip_hourly(variables: Sequence[str]):
-    time = F.col("hourly.time")
+def _zip_hourly(time: Column, arrays: dict[str, Column], element: str):
     n = F.size(time)
-    nulls = F.array_repeat(F.lit(None).cast("string"), n)
-    arrays = [F.sequence(F.lit(1), n).alias("position"), time.alias("time_text")]
-    arrays += [F.coalesce(F.col("hourly")[v], nulls).alias(v) for v in variables]
-    return F.inline(F.arrays_zip(*arrays))
+    nulls = F.array_repeat(F.lit(None).cast(element), n)
+    zipped = [F.sequence(F.lit(1), n).alias("position"), time.alias("time_text")]
+    zipped += [F.coalesce(arr, nulls).alias(v) for v, arr in arrays.items()]
+    return F.inline(F.arrays_zip(*zipped))
 
 
-def explode_hourly(accepted: DataFrame, variables: Sequence[str], keep: Sequence[str]) -> DataFrame:
-    """One row per hour position of each accepted payload, elements as text."""
-    rows = accepted.select(*keep, _zip_hourly(variables))
-    return rows.select(*keep, "position", "time_text",
-                       *[payload_json.element_text(F.col(v)).alias(v) for v in variables])
+def explode_values(accepted: DataFrame, variables: Sequence[str], keep: Sequence[str]) -> DataFrame:
+    """One row per hour position of each accepted payload, elements as doubles
+    (NULL where unreadable; NaN and infinities still present)."""
+    arrays = decode_ops.typed_arrays(variables)
+    return accepted.select(*keep, _zip_hourly(F.col("hourly.time"), arrays, "double"))
+
+
+def _text_hourly(variables: Sequence[str]) -> Column:
+    """Text-element arrays for every payload, parsed once through a generator."""
+    doc = payload_json.parse_document(F.col("body"), variables)
+    hourly = F.try_element_at(doc, F.lit(1))["hourly"]
+    return F.inline_outer(F.array(F.struct(hourly.alias("_text"))))
 
 
 def flatten_hourly(accepted: DataFrame, variables: Sequence[str]) -> DataFrame:
     """The raw flattened rows: payload_id, position, city_name, time_text and
-    one text column per requested variable."""
-    return explode_hourly(accepted, variables, ["payload_id", "city_name"]).select(
-        "payload_id", "position", "city_name", "time_text", *variables)
+    one text column per requested variable, as written."""
+    texts = accepted.select("payload_id", "city_name", _text_hourly(variables))
+    arrays = {v: F.col("_text")[v] for v in variables}
+    rows = texts.select("payload_id", "city_name", _zip_hourly(F.col("_text.time"), arrays, "string"))
+    return rows.select("payload_id", "position", "city_name", "time_text",
+                       *[payload_json.element_text(F.col(v)).alias(v) for v in variables])
 
 
 def type_rows(flat: DataFrame, variables: Sequence[str], keep: Sequence[str]) -> DataFrame:
-    """Timestamp, date and hour from the time text; measures and the code typed."""
+    """Timestamp, date and hour from the time text; finite measures; whole codes.
+
+    ``flat`` holds one double per variable, as explode_values produces."""
     text = F.col("time_text")
-    typed = [
+    stamps = [
         readings.parse_local_time(text).alias("timestamp"),
         readings.local_date(text).alias("date"),
         readings.local_hour(text).alias("hour"),
     ]
-    for name in schemas.MEASURE_COLUMNS:
-        src = F.col(name) if name in variables else F.lit(None).cast("string")
-        typed.append(readings.read_measure(src).alias(name))
-    for name in schemas.CODE_COLUMNS:
-        src = F.col(name) if name in variables else F.lit(None).cast("string")
-        typed.append(readings.read_code(src).alias(name))
-    return flat.select(*keep, *typed)
+    columns = schemas.MEASURE_COLUMNS + schemas.CODE_COLUMNS
+    values = [(F.col(n) if n in variables else F.lit(None).cast("double")).alias(n) for n in columns]
+    doubles = flat.select(*keep, *stamps, *values)
+    finite = doubles.select(*keep, "timestamp", "date", "hour",
+                            *[readings.finite(F.col(n)).alias(n) for n in columns])
+    return finite.select(*keep, "timestamp", "date", "hour",
+                         *[F.col(n) for n in schemas.MEASURE_COLUMNS],
+                         *[readings.whole(F.col(n)).alias(n) for n in schemas.CODE_COLUMNS])

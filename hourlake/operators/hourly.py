@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from hourlake import schemas
 from hourlake.functions import numbers, readings
 from hourlake.operators.decode import accepted
-from hourlake.operators.flatten import explode_hourly, type_rows
+from hourlake.operators.flatten import explode_values, type_rows
 
 LOCATION_COLUMNS = ("city_name", "latitude", "longitude")
 LINEAGE_COLUMNS = ("payload_id", "run_id", "requested_at", "received_at")
@@ -37,7 +37,7 @@ def located(decoded: DataFrame, locations: DataFrame) -> DataFrame:
 def hourly_readings(decoded: DataFrame, locations: DataFrame, variables: Sequence[str]) -> DataFrame:
     """Typed rows before derived columns, each tied to its payload and position."""
     keep = [*LOCATION_COLUMNS, *LINEAGE_COLUMNS]
-    flat = explode_hourly(located(decoded, locations), variables, keep)
+    flat = explode_values(located(decoded, locations), variables, keep)
     return type_rows(flat, variables, [*keep, "position"])
 
 

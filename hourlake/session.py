@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
 _SQL_SETTINGS = {
@@ -28,8 +29,20 @@ _SQL_SETTINGS = {
 }
 
 
+def ship_code() -> None:
+    """Send this package's Python helpers to executors by value.
+
+    Vectorised helpers (Unicode normalisation, the fetch) run in Python
+    workers; pickling them by value means executors need no installed copy.
+    """
+    import hourlake
+
+    cloudpickle.register_pickle_by_value(hourlake)
+
+
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the runtime SQL settings every job relies on."""
+    ship_code()
     for key, value in _SQL_SETTINGS.items():
         if spark.conf.get(key, None) != value:
             spark.conf.set(key, value)
