@@ -15,6 +15,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from hourlake import config
 
@@ -164,7 +165,7 @@ def _loose(name: str | None) -> str | None:
     return None if name is None else unicodedata.normalize("NFC", name.strip()).lower()
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def _loose_names(names: pd.Series) -> pd.Series:
     return names.map(_loose)
 
