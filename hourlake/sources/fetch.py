@@ -78,3 +78,13 @@ def fetch_payloads(requests: DataFrame, transport_factory: Callable[[], Transpor
     spread = requests.repartition(partitions)
     return spread.mapInPandas(run, FETCH_RESULT_SCHEMA).withColumn(
         "landed_at", F.current_timestamp())
+
+
+def land_fetch_results(results: DataFrame, path: str) -> DataFrame:
+    """Write fetch results to the landing folder once and return them read back.
+
+    Later stages read the landed copy, so recomputing a partition never calls
+    the service again.
+    """
+    results.write.mode("errorifexists").parquet(path)
+    return results.sparkSession.read.parquet(path)
