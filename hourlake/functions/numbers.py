@@ -7,11 +7,15 @@ value instead: a reading becomes an integer count of millionths, sums and
 counts stay integers, and a quotient is rounded with integer arithmetic. The
 result is the decimal the rules ask for, independent of partitioning or the
 order in which partial aggregates are merged.
+
+The rounding helpers take column names: their inputs are referenced several
+times, so callers first bind numerator and denominator to columns of their
+own and each is computed once per row.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MICROS_PER_UNIT = 1_000_000
@@ -23,65 +27,50 @@ def micros(value: Column) -> Column:
     return F.rint(value * F.lit(float(MICROS_PER_UNIT))).try_cast("long")
 
 
-def _floor_div_mod(num: Column, den: Column) -> tuple[Column, Column]:
-    """Floor quotient and non-negative remainder of two longs, den > 0.
-
-    A double estimate is corrected by one step with exact long arithmetic.
-    """
-    q0 = F.floor(num.cast("double") / den.cast("double")).cast("long")
-    r0 = num - q0 * den
-    q = F.when(r0 < 0, q0 - 1).when(r0 >= den, q0 + 1).otherwise(q0)
-    r = F.when(r0 < 0, r0 + den).when(r0 >= den, r0 - den).otherwise(r0)
-    return q, r
-
-
-def round_ratio_half_even(num: Column, den: Column) -> Column:
-    """num / den rounded to an integer, ties to even."""
-    q, r = _floor_div_mod(num, den)
-    up = (r * 2 > den) | ((r * 2 == den) & (F.pmod(q, F.lit(2)) == 1))
-    return q + F.when(up, 1).otherwise(0)
-
-
-def round_ratio_half_away(num: Column, den: Column) -> Column:
-    """num / den rounded to an integer, ties away from zero."""
-    q, r = _floor_div_mod(F.abs(num), den)
-    magnitude = q + F.when(r * 2 >= den, 1).otherwise(0)
-    return F.when(num < 0, -magnitude).otherwise(magnitude)
-
-
 def _scale(digits: int) -> int:
     if not 0 <= digits <= _MICRO_DIGITS:
         raise ValueError(f"digits must lie in 0..{_MICRO_DIGITS}")
     return 10 ** (_MICRO_DIGITS - digits)
 
 
-def micros_to_rounded(total_micros: Column, count: Column, digits: int,
-                      half_even: bool = False) -> Column:
-    """Round total_micros / (count * 10**6) to `digits` places, as a double.
+def rounded_ratio(num: str, den: str, half_even: bool) -> Column:
+    """`num` / `den` rounded to an integer, for long columns with den > 0.
 
-    With count 1 this rounds a single value; with a group's sum and count it
-    rounds the exact mean. A zero or NULL count gives NULL.
+    Floor quotient and remainder are exact (pmod and integer division); the
+    remainder then decides the rounding: ties go to even, or away from zero.
     """
-    den = count.cast("long") * F.lit(_scale(digits))
-    rounder = round_ratio_half_even if half_even else round_ratio_half_away
-    rounded = rounder(total_micros, den)
-    return F.when(count > 0, rounded.cast("double") / F.lit(float(10 ** digits)))
-
-
-def round_value(value: Column, digits: int, half_even: bool = False) -> Column:
-    """Round one decimal reading to `digits` places without binary drift."""
-    return micros_to_rounded(micros(value), F.lit(1), digits, half_even)
+    r = F.expr(f"pmod(`{num}`, `{den}`)")
+    q = F.expr(f"(`{num}` - pmod(`{num}`, `{den}`)) div `{den}`")
+    twice = r * 2
+    den_c = F.col(den)
+    if half_even:
+        up = (twice > den_c) | ((twice == den_c) & (F.pmod(q, F.lit(2)) == 1))
+    else:
+        up = (twice > den_c) | ((twice == den_c) & (F.col(num) >= 0))
+    return q + F.when(up, F.lit(1)).otherwise(F.lit(0))
+
+
+def with_rounded(df: DataFrame, out: str, num: Column, den_count: Column, digits: int,
+                 half_even: bool = False, offset: float = 0.0) -> DataFrame:
+    """Add column ``out``: num / (den_count * 10**6) rounded to ``digits`` places.
+
+    ``num`` is in millionths. With den_count 1 this rounds a single value;
+    with a group's sum and count it rounds the exact mean. A zero or NULL count
+    gives NULL.
+    """
+    n, d = f"__{out}_num", f"__{out}_den"
+    bound = df.withColumn(n, num).withColumn(d, den_count.cast("long") * F.lit(_scale(digits)))
+    value = rounded_ratio(n, d, half_even).cast("double") / F.lit(float(10 ** digits)) + F.lit(offset)
+    return bound.withColumn(out, F.when(F.col(d) > 0, value)).drop(n, d)
 
 
-def deviation_from_mean(value: Column, total_micros: Column, count: Column,
-                        digits: int = 2) -> Column:
-    """value - total/count, exactly, rounded half to even to `digits` places.
+def with_deviation(df: DataFrame, out: str, value: Column, total_micros: Column, count: Column,
+                   digits: int = 2) -> DataFrame:
+    """Add ``out`` = value - total/count, exactly, rounded half to even.
 
     (value * n - total) / n is computed in integer millionths; NULL when the
     value is NULL or the group holds no value.
     """
     num = micros(value) * count.cast("long") - total_micros
-    den = count.cast("long") * F.lit(_scale(digits))
-    rounded = round_ratio_half_even(num, den)
-    out = rounded.cast("double") / F.lit(float(10 ** digits)) + F.lit(0.0)
-    return F.when(value.isNotNull() & (count > 0), out)
+    rounded = with_rounded(df, out, num, count, digits, half_even=True, offset=0.0)
+    return rounded.withColumn(out, F.when(value.isNotNull(), F.col(out) + F.lit(0.0)))

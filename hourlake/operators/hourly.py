@@ -62,8 +62,9 @@ def with_daily_deviation(rows: DataFrame, totals: DataFrame | None = None) -> Da
     if totals is None:
         totals = daily_temperature_totals(rows)
     joined = rows.join(totals, ["city_name", "date"], "left")
-    dev = numbers.deviation_from_mean(F.col("temperature_2m"), F.col("_t_total"), F.col("_t_count"))
-    return joined.withColumn("temp_deviation_from_daily_mean", dev).drop("_t_total", "_t_count")
+    out = numbers.with_deviation(joined, "temp_deviation_from_daily_mean", F.col("temperature_2m"),
+                                 F.col("_t_total"), F.col("_t_count"))
+    return out.drop("_t_total", "_t_count")
 
 
 def run_instant(at: datetime | None = None) -> Column:

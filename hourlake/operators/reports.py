@@ -21,12 +21,19 @@ def _total(name: str) -> Column:
     return F.sum(numbers.micros(F.col(name)))
 
 
-def _mean(alias: str, digits: int = 1) -> Column:
-    return numbers.micros_to_rounded(F.col(f"_{alias}_sum"), F.col(f"_{alias}_n"), digits)
+def _rounded(df: DataFrame, specs: list[tuple]) -> DataFrame:
+    """Apply exact half-away rounding for (output, numerator, count, digits) specs."""
+    for out, num, count, digits in specs:
+        df = numbers.with_rounded(df, out, num, count, digits)
+    return df
 
 
-def _one(col: Column, digits: int) -> Column:
-    return numbers.micros_to_rounded(col, F.lit(1), digits)
+def _mean(alias: str, out: str, digits: int = 1) -> tuple:
+    return (out, F.col(f"_{alias}_sum"), F.col(f"_{alias}_n"), digits)
+
+
+def _one(out: str, col: Column, digits: int) -> tuple:
+    return (out, col, F.lit(1), digits)
 
 
 def summary_aggregates() -> list[Column]:
@@ -48,26 +55,28 @@ def summary_aggregates() -> list[Column]:
     ]
 
 
-def summary_columns() -> list[Column]:
+def summary_columns(agg: DataFrame, keys: list[str]) -> DataFrame:
     """Rounded report columns from the partial aggregates."""
-    return [
-        _mean("t").alias("avg_temp_c"),
-        _one(F.col("_t_min"), 1).alias("min_temp_c"),
-        _one(F.col("_t_max"), 1).alias("max_temp_c"),
-        _one(F.col("_t_max") - F.col("_t_min"), 1).alias("temp_range_c"),
-        _mean("rh").alias("avg_humidity_pct"),
-        _one(F.col("_p_sum"), 2).alias("total_precipitation_mm"),
-        _mean("w").alias("avg_wind_speed_kmh"),
-        _one(F.col("_g_max"), 1).alias("max_wind_gust_kmh"),
-        F.col("_severe").cast("long").alias("severe_weather_hours"),
-        _mean("hi").alias("avg_heat_index"),
-    ]
+    rounded = _rounded(agg, [
+        _mean("t", "avg_temp_c"),
+        _one("min_temp_c", F.col("_t_min"), 1),
+        _one("max_temp_c", F.col("_t_max"), 1),
+        _one("temp_range_c", F.col("_t_max") - F.col("_t_min"), 1),
+        _mean("rh", "avg_humidity_pct"),
+        _one("total_precipitation_mm", F.col("_p_sum"), 2),
+        _mean("w", "avg_wind_speed_kmh"),
+        _one("max_wind_gust_kmh", F.col("_g_max"), 1),
+        _mean("hi", "avg_heat_index"),
+    ])
+    return rounded.select(*keys, *[
+        F.col(c) if c != "severe_weather_hours" else F.col("_severe").cast("long").alias(c)
+        for c in schemas.DAILY_SUMMARY_NAMES[2:]])
 
 
 def daily_summary(rows: DataFrame) -> DataFrame:
     """Report 1: per location and local date, ordered by city_name then date."""
     agg = rows.groupBy("city_name", "date").agg(*summary_aggregates())
-    return agg.select("city_name", "date", *summary_columns()).orderBy("city_name", "date")
+    return summary_columns(agg, ["city_name", "date"]).orderBy("city_name", "date")
 
 
 def extreme_filter(rows: DataFrame) -> DataFrame:
@@ -126,8 +135,9 @@ def hourly_profile(current: DataFrame) -> DataFrame:
         _total("temperature_2m").alias("_t_sum"), F.count("temperature_2m").alias("_t_n"),
         _total("relative_humidity_2m").alias("_rh_sum"), F.count("relative_humidity_2m").alias("_rh_n"),
         _total("heat_index").alias("_hi_sum"), F.count("heat_index").alias("_hi_n"))
-    return agg.select("city_name", "hour", "readings", _mean("t").alias("avg_temp_c"),
-                      _mean("rh").alias("avg_humidity_pct"), _mean("hi").alias("avg_heat_index"))
+    out = _rounded(agg, [_mean("t", "avg_temp_c"), _mean("rh", "avg_humidity_pct"),
+                         _mean("hi", "avg_heat_index")])
+    return out.select("city_name", "hour", "readings", "avg_temp_c", "avg_humidity_pct", "avg_heat_index")
 
 
 def monthly_summary(current: DataFrame) -> DataFrame:
@@ -139,11 +149,11 @@ def monthly_summary(current: DataFrame) -> DataFrame:
         F.max(numbers.micros(F.col("temperature_2m"))).alias("_t_max"),
         _total("precipitation").alias("_p_sum"),
         F.count_if(F.col("is_severe_weather")).alias("_severe"))
-    return agg.select(
-        "city_name", "month", "days", _mean("t").alias("avg_temp_c"),
-        _one(F.col("_t_min"), 1).alias("min_temp_c"), _one(F.col("_t_max"), 1).alias("max_temp_c"),
-        _one(F.col("_p_sum"), 2).alias("total_precipitation_mm"),
-        F.col("_severe").cast("long").alias("severe_weather_hours"))
+    out = _rounded(agg, [_mean("t", "avg_temp_c"), _one("min_temp_c", F.col("_t_min"), 1),
+                         _one("max_temp_c", F.col("_t_max"), 1),
+                         _one("total_precipitation_mm", F.col("_p_sum"), 2)])
+    return out.select("city_name", "month", "days", "avg_temp_c", "min_temp_c", "max_temp_c",
+                      "total_precipitation_mm", F.col("_severe").cast("long").alias("severe_weather_hours"))
 
 
 def approx_daily_temperature_quantiles(current: DataFrame, accuracy: int = 10_000) -> DataFrame:

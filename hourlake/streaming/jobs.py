@@ -126,9 +126,13 @@ def start_daily_summary_watermarked(stream_raw: DataFrame, locations: DataFrame,
             .dropDuplicatesWithinWatermark(["payload_id", "position"]))
     agg = rows.groupBy("city_name", F.window("timestamp", "1 day").alias("day")).agg(
         *reports.summary_aggregates())
-    out = agg.select("city_name", F.to_date(F.col("day.start")).alias("date"), *reports.summary_columns())
     sink = batch_folder_writer(table)
-    run_until_caught_up(out.writeStream.outputMode("append").foreachBatch(sink), checkpoint)
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        dated = batch.withColumn("date", F.to_date(F.col("day.start"))).drop("day")
+        sink(reports.summary_columns(dated, ["city_name", "date"]), batch_id)
+
+    run_until_caught_up(agg.writeStream.outputMode("append").foreachBatch(process), checkpoint)
 
 
 # Entry points over a landing folder ----------------------------------------------
