@@ -104,14 +104,17 @@ def fetch_latency(landed: DataFrame) -> DataFrame:
             .withColumn("responses", F.sum("_n").over(whole))
             .withColumn("_target", F.ceil(F.col("responses") / F.lit(2.0))))
     target = hist.filter((F.col("_cum") >= F.col("_target")) & (F.col("_cum") - F.col("_n") < F.col("_target")))
-    target = target.select("run_id", "_sec", "responses",
+    target = target.select(F.col("run_id").alias("_run"), F.col("_sec").alias("_tsec"), "responses",
                            (F.col("_target") - (F.col("_cum") - F.col("_n"))).alias("_rank_in_sec"))
-    inside = d.join(target, ["run_id", "_sec"], "inner")
+    # On-demand refreshes have no run: join on run_id NULL-safely.
+    inside = d.join(target, F.col("run_id").eqNullSafe(F.col("_run")) & (F.col("_sec") == F.col("_tsec")))
     ranked = inside.withColumn("_r", F.row_number().over(Window.partitionBy("run_id", "_sec").orderBy("_us")))
     median = ranked.filter(F.col("_r") == F.col("_rank_in_sec")).select(
         "run_id", "responses", (F.col("_us").cast("double") / F.lit(1_000_000.0)).alias("median_seconds"))
-    top = d.groupBy("run_id").agg((F.max("_us").cast("double") / F.lit(1_000_000.0)).alias("max_seconds"))
-    return median.join(top, "run_id").select("run_id", "responses", "median_seconds", "max_seconds")
+    top = d.groupBy(F.col("run_id").alias("_run")).agg(
+        (F.max("_us").cast("double") / F.lit(1_000_000.0)).alias("max_seconds"))
+    return (median.join(top, F.col("run_id").eqNullSafe(F.col("_run")))
+            .select("run_id", "responses", "median_seconds", "max_seconds"))
 
 
 def late_payloads(landed: DataFrame, hours: int = 24) -> DataFrame:

@@ -57,13 +57,12 @@ class WeatherRun:
         """Typed rows plus heat index and severe flag (no daily deviation)."""
         return hourly_ops.with_heat_and_severity(self.readings)
 
-    def checkpoint(self, df: DataFrame) -> DataFrame:
-        session.checkpoint_root(self.spark)
-        return df.checkpoint(eager=True)
+    def materialize(self, df: DataFrame, purpose: str) -> DataFrame:
+        return session.materialize(df, purpose)
 
     @cached_property
     def hourly_table(self) -> DataFrame:
-        rows = self.checkpoint(self.readings)
+        rows = self.materialize(self.readings, "readings")
         return hourly_ops.hourly_table(rows, hourly_ops.run_instant(self.fetched_at))
 
     @cached_property

@@ -23,7 +23,7 @@ from hourlake.operators import merge, monitoring, quality, reports, series
 from hourlake.plans import refresh as refresh_ops
 from hourlake.plans.context import WeatherRun
 from hourlake.plans.publish import VersionedTable
-from hourlake.plans.stores import CurrentReadingsStore, HighWaterMarkStore
+from hourlake.plans.stores import CurrentReadingsStore, HighWaterMarkStore, write_by_date
 from hourlake.sources import landing, requests
 from hourlake.functions import payload_json
 
@@ -81,12 +81,23 @@ def backfill_requests(spark: SparkSession, folder: str, start_date: date | None
 # The hourly table and its reports ------------------------------------------------
 
 def hourly_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the table and log its NULL audit; no row is dropped.
+
+    The typed rows are stored once in the work area, and their NULL counts are
+    observed during that write, so the audit costs no extra pass. The daily
+    deviation is NULL exactly where the temperature is, and the run stamp is
+    never NULL, so their counts follow from the observed ones.
+    """
     run = _run(spark, folder)
-    table = run.hourly_table
-    audit = quality.null_audit(table).collect()
-    for row in audit:
-        log.warning("hourly table column %s holds %d NULLs", row["column_name"], row["null_count"])
-    return table
+    path = session.new_work_dir(spark, "readings")
+    counts = quality.write_observing_nulls(run.readings_with_flags, path)
+    rows = _read_back(spark, path, run.readings_with_flags.schema)
+    counts["temp_deviation_from_daily_mean"] = counts.get("temperature_2m", 0)
+    for name in schemas.HOURLY_TABLE_NAMES:
+        if counts.get(name):
+            log.warning("hourly table column %s holds %d NULLs", name, counts[name])
+    return hourly_ops.conform(hourly_ops.with_daily_deviation(rows)
+                              .withColumn("fetched_at", hourly_ops.run_instant(run.fetched_at)))
 
 
 def daily_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -127,7 +138,7 @@ def range_violations(spark: SparkSession, folder: str) -> DataFrame:
 def date_partitioned_table(spark: SparkSession, folder: str) -> DataFrame:
     run = _run(spark, folder)
     path = session.new_work_dir(spark, "hourly_by_date")
-    run.hourly_table.write.partitionBy("date").parquet(path)
+    write_by_date(run.hourly_table, path, mode="errorifexists")
     stored = _read_back(spark, path)
     return stored.groupBy("date").agg(F.count(F.lit(1)).alias("row_count"))
 
@@ -211,7 +222,7 @@ def backfill_gaps(spark: SparkSession, folder: str, start_date: date | None = No
     """Location-days lacking 24 current hours; the range defaults to the
     smallest and largest date of the current readings."""
     run = _run(spark, folder)
-    current = run.checkpoint(run.current)
+    current = run.materialize(run.current, "current")
     if start_date is None or end_date is None:
         span = current.agg(F.min("date"), F.max("date")).first()
         start_date = start_date or span[0]

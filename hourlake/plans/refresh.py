@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from hourlake import schemas
+from hourlake import schemas, session
 from hourlake.operators import decode as decode_ops
 from hourlake.operators import hourly as hourly_ops
 from hourlake.operators import quality
@@ -53,7 +53,7 @@ def refresh(decoded_run: DataFrame, locations: DataFrame, variables, run_id: int
     decode_ops.rejects(decoded_run).write.mode("overwrite").parquet(quarantine_path)
 
     rows = hourly_ops.hourly_readings(decoded_run, locations, variables)
-    rows = rows.checkpoint(eager=True)
+    rows = session.materialize(rows, "refresh_rows")
     table = hourly_ops.hourly_table(rows, fetched_at)
     rows_sent = table.count()
 

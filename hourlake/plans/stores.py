@@ -31,6 +31,15 @@ def _exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
+def write_by_date(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+    """Write partitioned by date, each task holding a contiguous range of
+    (date, city_name): a task writes files for few dates, and a date with
+    many rows is still split across tasks by the sampled range bounds."""
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    (df.repartitionByRange(parts, "date", "city_name")
+     .write.mode(mode).partitionBy("date").parquet(path))
+
+
 class CurrentReadingsStore:
     """Upsert target for current readings, keyed by (city_name, timestamp)."""
 
@@ -43,7 +52,7 @@ class CurrentReadingsStore:
 
     def upsert(self, rows: DataFrame) -> None:
         """Merge typed rows (with source order and received_at) into the store."""
-        incoming = merge.newest_per_hour(rows)
+        incoming = session.materialize(merge.newest_per_hour(rows), "incoming")
         stored = self.stored()
         touched_days = incoming.select("city_name", "date").distinct()
         if stored is None:
@@ -63,9 +72,9 @@ class CurrentReadingsStore:
         fresh = fresh.select(*out_cols)
         if keep is not None:
             fresh = fresh.unionByName(keep.select(*out_cols))
-        session.checkpoint_root(self.spark)
-        staged = fresh.checkpoint(eager=True)
-        staged.write.mode("overwrite").partitionBy("date").parquet(self.path)
+        if stored is not None:
+            fresh = session.materialize(fresh, "upsert")
+        write_by_date(fresh, self.path)
 
     def table(self) -> DataFrame:
         """The 19-column current table."""
@@ -90,11 +99,10 @@ class HighWaterMarkStore:
         """Append the rows above each location's mark, then advance the marks."""
         start = self.current_marks()
         appended = merge.watermark_append(rows, start)
-        session.checkpoint_root(self.spark)
-        appended = appended.checkpoint(eager=True)
+        appended = session.materialize(appended, "appended")
         appended.write.mode("append").parquet(self.rows_path)
         marks = VersionedTable(self.spark, self.marks_root)
-        new_marks = merge.updated_marks(appended, start).checkpoint(eager=True)
+        new_marks = session.materialize(merge.updated_marks(appended, start), "marks")
         marks.commit(marks.stage(new_marks), new_marks.count())
 
     def table(self) -> DataFrame:

@@ -19,7 +19,7 @@ from hourlake.operators import decode as decode_ops
 from hourlake.operators import hourly as hourly_ops
 from hourlake.operators import monitoring, reports
 from hourlake.plans.publish import VersionedTable
-from hourlake.plans.stores import CurrentReadingsStore
+from hourlake.plans.stores import CurrentReadingsStore, write_by_date
 from hourlake.sources.tables import Inputs, requested_variables
 from hourlake.streaming.payload_stream import (batch_folder_writer, payload_stream, read_batch_folders,
                                                run_until_caught_up, stream_dirs)
@@ -93,7 +93,7 @@ def start_daily_summary_latest(stream: DataFrame, locations: DataFrame, variable
     def process(batch: DataFrame, batch_id: int) -> None:
         decoded = decode_ops.decode(batch, variables)
         rows = hourly_ops.hourly_readings(decoded, locations, variables)
-        rows = rows.checkpoint(eager=True)
+        rows = session.materialize(rows, "stream_rows")
         store.upsert(rows)
         touched = rows.select("city_name", "date").distinct()
         current = store.stored().join(touched, ["city_name", "date"], "left_semi")
@@ -105,7 +105,7 @@ def start_daily_summary_latest(stream: DataFrame, locations: DataFrame, variable
             fresh = fresh.unionByName(keep.select(*fresh.columns))
         except Exception:
             pass
-        fresh.checkpoint(eager=True).write.mode("overwrite").partitionBy("date").parquet(summary_path)
+        write_by_date(session.materialize(fresh, "stream_summary"), summary_path)
 
     run_until_caught_up(stream.writeStream.foreachBatch(process), checkpoint)
 
