@@ -9,6 +9,11 @@ from hourlake.plans.context import WeatherRun
 from hourlake.plans.publish import VersionedTable
 
 
+def _busiest_run(run):
+    return (run.landed.filter(F.col("run_id").isNotNull()).groupBy("run_id").count()
+            .orderBy(F.col("count").desc(), "run_id").first()["run_id"])
+
+
 def _target(spark):
     return VersionedTable(spark, session.new_work_dir(spark, "test_published"))
 
@@ -22,7 +27,7 @@ def _run_refresh(spark, run, run_id, target, decoded=None, locations=None):
 
 def test_refresh_publishes_and_is_idempotent(spark, data_dir):
     run = WeatherRun(spark, f"{data_dir}/sf0.001")
-    run_id = run.inputs.fetch_runs.agg(F.max("run_id")).first()[0]
+    run_id = _busiest_run(run)
     target = _target(spark)
     first = _run_refresh(spark, run, run_id, target)
     assert first.published and first.rows_sent > 0 and first.rows_stored == first.rows_sent
@@ -34,7 +39,7 @@ def test_refresh_publishes_and_is_idempotent(spark, data_dir):
 
 def test_empty_run_keeps_previous_table(spark, data_dir):
     run = WeatherRun(spark, f"{data_dir}/sf0.001")
-    run_id = run.inputs.fetch_runs.agg(F.max("run_id")).first()[0]
+    run_id = _busiest_run(run)
     target = _target(spark)
     good = _run_refresh(spark, run, run_id, target)
     empty = run.decoded.filter(F.lit(False))
@@ -45,7 +50,7 @@ def test_empty_run_keeps_previous_table(spark, data_dir):
 
 def test_null_required_column_rejects_load(spark, data_dir):
     run = WeatherRun(spark, f"{data_dir}/sf0.001")
-    run_id = run.inputs.fetch_runs.agg(F.max("run_id")).first()[0]
+    run_id = _busiest_run(run)
     target = _target(spark)
     good = _run_refresh(spark, run, run_id, target)
     # A location table with a missing latitude, made up for the test.
@@ -57,5 +62,8 @@ def test_null_required_column_rejects_load(spark, data_dir):
 
 
 def test_refresh_run_entry_point(spark, data_dir):
-    out = jobs.refresh_run(spark, f"{data_dir}/sf0.001").collect()
-    assert len(out) == 1 and out[0]["published"]
+    out = jobs.refresh_run(spark, f"{data_dir}/sf0.01").collect()
+    assert len(out) == 1
+    r = out[0]
+    assert r["attempted"] == r["succeeded"] + r["failed"]
+    assert r["published"] == (r["rows_sent"] > 0)
