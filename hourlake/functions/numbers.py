@@ -50,18 +50,33 @@ def rounded_ratio(num: str, den: str, half_even: bool) -> Column:
     return q + F.when(up, F.lit(1)).otherwise(F.lit(0))
 
 
-def with_rounded(df: DataFrame, out: str, num: Column, den_count: Column, digits: int,
-                 half_even: bool = False, offset: float = 0.0) -> DataFrame:
-    """Add column ``out``: num / (den_count * 10**6) rounded to ``digits`` places.
-
-    ``num`` is in millionths. With den_count 1 this rounds a single value;
-    with a group's sum and count it rounds the exact mean. A zero or NULL count
-    gives NULL.
+def with_rounded_many(df: DataFrame, specs, half_even: bool = False) -> DataFrame:
+    """Add rounded columns for (out, num, den_count, digits) specs.
+
+    Each ``out`` is num / (den_count * 10**6) rounded to ``digits`` places,
+    with ``num`` in millionths: with den_count 1 this rounds a single value,
+    with a group's sum and count the exact mean. A zero or NULL count gives
+    NULL. All numerators and denominators are bound in one projection and all
+    outputs computed in the next.
     """
-    n, d = f"__{out}_num", f"__{out}_den"
-    bound = df.withColumn(n, num).withColumn(d, den_count.cast("long") * F.lit(_scale(digits)))
-    value = rounded_ratio(n, d, half_even).cast("double") / F.lit(float(10 ** digits)) + F.lit(offset)
-    return bound.withColumn(out, F.when(F.col(d) > 0, value)).drop(n, d)
+    specs = list(specs)
+    bound = df.withColumns({
+        **{f"__{out}_num": num for out, num, _, _ in specs},
+        **{f"__{out}_den": den.cast("long") * F.lit(_scale(digits)) for out, _, den, digits in specs},
+    })
+    outputs = {}
+    for out, _, _, digits in specs:
+        n, d = f"__{out}_num", f"__{out}_den"
+        value = rounded_ratio(n, d, half_even).cast("double") / F.lit(float(10 ** digits))
+        outputs[out] = F.when(F.col(d) > 0, value)
+    helpers = [c for out, _, _, _ in specs for c in (f"__{out}_num", f"__{out}_den")]
+    return bound.withColumns(outputs).drop(*helpers)
+
+
+def with_rounded(df: DataFrame, out: str, num: Column, den_count: Column, digits: int,
+                 half_even: bool = False) -> DataFrame:
+    """Add one rounded column; see with_rounded_many."""
+    return with_rounded_many(df, [(out, num, den_count, digits)], half_even)
 
 
 def with_deviation(df: DataFrame, out: str, value: Column, total_micros: Column, count: Column,
@@ -71,6 +86,6 @@ def with_deviation(df: DataFrame, out: str, value: Column, total_micros: Column,
     (value * n - total) / n is computed in integer millionths; NULL when the
     value is NULL or the group holds no value.
     """
-    num = micros(value) * count.cast("long") - total_micros
-    rounded = with_rounded(df, out, num, count, digits, half_even=True, offset=0.0)
-    return rounded.withColumn(out, F.when(value.isNotNull(), F.col(out) + F.lit(0.0)))
+    num = F.when(value.isNotNull(), micros(value) * count.cast("long") - total_micros)
+    rounded = with_rounded(df, out, num, count, digits, half_even=True)
+    return rounded.withColumn(out, F.col(out) + F.lit(0.0))

@@ -106,13 +106,13 @@ def decode(payloads: DataFrame, variables: Sequence[str]) -> DataFrame:
                              _parsed(F.col("body"), variables))
     parsed = parsed.select("*", _text_parsed(F.col("body"), _needs_text(variables), variables))
     time = F.col("hourly")["time"]
+    status = _status(variables)
+    hours = F.when(time.isNotNull(), F.size(time)).otherwise(F.lit(0)).cast("long")
+    keep = [c for c in parsed.columns if c not in ("doc_null", "doc_size", "value_null")]
+    out = parsed.select(*keep, status.alias("status"), hours.alias("hours"))
     fetched = ((F.col("transport_status") == F.lit("ok"))
                & ~F.col("status").isin(*NOT_FETCHED_BODY_STATUSES))
-    return (parsed
-            .withColumn("status", _status(variables))
-            .withColumn("hours", F.when(time.isNotNull(), F.size(time)).otherwise(F.lit(0)).cast("long"))
-            .drop("doc_null", "doc_size", "value_null")
-            .withColumn("fetched", fetched))
+    return out.withColumn("fetched", fetched)
 
 
 def typed_arrays(variables: Sequence[str]) -> dict[str, Column]:

@@ -42,10 +42,10 @@ def hourly_readings(decoded: DataFrame, locations: DataFrame, variables: Sequenc
 
 
 def with_heat_and_severity(rows: DataFrame) -> DataFrame:
-    return (rows
-            .withColumn("heat_index", readings.heat_index(F.col("temperature_2m"),
-                                                          F.col("relative_humidity_2m")))
-            .withColumn("is_severe_weather", readings.severe_flag(F.col("weather_code"))))
+    return rows.withColumns({
+        "heat_index": readings.heat_index(F.col("temperature_2m"), F.col("relative_humidity_2m")),
+        "is_severe_weather": readings.severe_flag(F.col("weather_code")),
+    })
 
 
 def daily_temperature_totals(rows: DataFrame) -> DataFrame:

@@ -23,9 +23,7 @@ def _total(name: str) -> Column:
 
 def _rounded(df: DataFrame, specs: list[tuple]) -> DataFrame:
     """Apply exact half-away rounding for (output, numerator, count, digits) specs."""
-    for out, num, count, digits in specs:
-        df = numbers.with_rounded(df, out, num, count, digits)
-    return df
+    return numbers.with_rounded_many(df, specs)
 
 
 def _mean(alias: str, out: str, digits: int = 1) -> tuple:
