@@ -84,8 +84,3 @@ def hourly_table(rows: DataFrame, fetched_at: Column) -> DataFrame:
     """The 19-column table from typed rows; repeated rows stay."""
     derived = with_daily_deviation(with_heat_and_severity(rows))
     return conform(derived.withColumn("fetched_at", fetched_at))
-
-
-def null_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One row with the NULL count of every listed column."""
-    return df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in columns])

@@ -34,10 +34,14 @@ def _exists(spark: SparkSession, path: str) -> bool:
 def write_by_date(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write partitioned by date, each task holding a contiguous range of
     (date, city_name): a task writes files for few dates, and a date with
-    many rows is still split across tasks by the sampled range bounds."""
+    many rows is still split across tasks by the sampled range bounds.
+
+    Overwriting replaces only the date partitions present in ``df``.
+    """
     parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     (df.repartitionByRange(parts, "date", "city_name")
-     .write.mode(mode).partitionBy("date").parquet(path))
+     .write.mode(mode).option("partitionOverwriteMode", "dynamic")
+     .partitionBy("date").parquet(path))
 
 
 class CurrentReadingsStore:
