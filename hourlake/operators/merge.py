@@ -53,13 +53,13 @@ def watermark_marks(rows: DataFrame, start_marks: DataFrame | None = None) -> Da
     appends its hours above the mark, and the mark becomes the largest hour
     appended; so the mark before a payload is the running maximum of the
     largest hours of all earlier payloads of the location (or the stored mark).
-    The running maximum is computed in two levels, within each location-day of
-    requests and then across days, so no location's whole history is ordered in
-    one task.
+    The running maximum is computed in two levels, within each location and
+    hour of request and then across those hours, so no location's whole
+    history is ordered in one task.
     """
     per_payload = (rows.groupBy("city_name", "payload_id", "requested_at")
                    .agg(F.max("timestamp").alias("_max_ts"))
-                   .withColumn("_day", F.to_date("requested_at")))
+                   .withColumn("_day", F.date_trunc("hour", "requested_at")))
     earlier = Window.partitionBy("city_name", "_day").orderBy("requested_at", "payload_id") \
         .rowsBetween(Window.unboundedPreceding, -1)
     within_day = per_payload.withColumn("_mark_day", F.max("_max_ts").over(earlier))

@@ -180,14 +180,19 @@ def _name_key(name: Column) -> Column:
     return _loose_names(name)
 
 
-def orphan_payloads(decoded: DataFrame, locations: DataFrame) -> DataFrame:
+def orphan_payloads(decoded: DataFrame, locations: DataFrame, landed: DataFrame | None = None) -> DataFrame:
     """Payloads whose city_name matches no configured name exactly, with the
-    configured name it most likely meant."""
+    configured name it most likely meant.
+
+    ``landed`` (the payloads before decoding) supplies the distinct unmatched
+    names, so bodies are not parsed a second time for them.
+    """
     names = locations.select("city_name")
     orphans = decoded.join(names, "city_name", "left_anti").select("payload_id", "city_name", "status")
     loose = (names.withColumn("_key", _name_key(F.col("city_name")))
              .groupBy("_key").agg(F.min("city_name").alias("nearest_name")))
-    orphan_keys = (orphans.select("city_name").distinct()
+    source = orphans if landed is None else landed.join(names, "city_name", "left_anti")
+    orphan_keys = (source.select("city_name").distinct()
                    .withColumn("_key", _name_key(F.col("city_name")))
                    .join(loose, "_key", "left").drop("_key"))
     return (orphans.join(orphan_keys, "city_name", "left")

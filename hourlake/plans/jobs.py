@@ -291,7 +291,7 @@ def rerun_recovery(spark: SparkSession, folder: str) -> DataFrame:
 
 def orphan_payloads(spark: SparkSession, folder: str) -> DataFrame:
     run = _run(spark, folder)
-    return monitoring.orphan_payloads(run.decoded, run.inputs.locations)
+    return monitoring.orphan_payloads(run.decoded, run.inputs.locations, run.landed)
 
 
 def expected_vs_loaded(spark: SparkSession, folder: str) -> DataFrame:
