@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from hourlake import schemas, session
 from hourlake.operators import decode as decode_ops
 from hourlake.operators import hourly as hourly_ops
-from hourlake.operators import merge, monitoring, quality, reports, series
+from hourlake.operators import monitoring, quality, reports, series
 from hourlake.plans import refresh as refresh_ops
 from hourlake.plans.context import WeatherRun
 from hourlake.plans.publish import VersionedTable

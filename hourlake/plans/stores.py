@@ -13,7 +13,6 @@ the write never reads the files it replaces.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from hourlake import schemas, session
 from hourlake.operators import hourly as hourly_ops

@@ -1,5 +1,4 @@
 import math
-import random
 from collections import defaultdict
 from datetime import timedelta
 
@@ -7,7 +6,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from hourlake import schemas, session
-from hourlake.operators import merge
 from hourlake.plans import jobs
 from hourlake.plans.context import WeatherRun
 from hourlake.plans.stores import CurrentReadingsStore, HighWaterMarkStore
