@@ -1,13 +1,14 @@
 """Payloads as a stream, in landing order, each fetch once.
 
 The landing area is read with the file stream source, oldest files first.
-Delivery copies share a payload_id and a landing time, so they are dropped with
-a deduplication bounded by a watermark on landed_at: its state holds only the
-ids seen within ``dedupe_delay`` of the newest landing, and a copy arriving
-later than that is behind the watermark and dropped as well. Sinks are written
-per micro-batch into a folder named after the batch id, with overwrite, so a
-batch replayed after a failure replaces its own output and is never counted
-twice.
+Delivery copies share a payload_id and may arrive in any later batch, and rows
+need not arrive in landed_at order, so copies are dropped with exact streaming
+deduplication on payload_id: its state keeps one key per payload seen, and no
+watermark can discard a genuine late arrival. For very large landing areas,
+run the session with the RocksDB state store provider so this state lives on
+local disk. Sinks are written per micro-batch into a folder named after the
+batch id, with overwrite, so a batch replayed after a failure replaces its own
+output and is never counted twice.
 """
 
 from __future__ import annotations
@@ -19,8 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hourlake import schemas, session
 
 
-def payload_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None,
-                   dedupe_delay: str = "2 days") -> DataFrame:
+def payload_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A streaming DataFrame of landed payloads with delivery copies dropped.
 
     ``source`` is a folder of Parquet files, or a glob naming them.
@@ -29,7 +29,7 @@ def payload_stream(spark: SparkSession, source: str, max_files_per_trigger: int
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     stream = reader.parquet(source)
-    return stream.withWatermark("landed_at", dedupe_delay).dropDuplicatesWithinWatermark(["payload_id"])
+    return stream.dropDuplicates(["payload_id"])
 
 
 def batch_folder_writer(path: str) -> Callable[[DataFrame, int], None]:

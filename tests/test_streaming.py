@@ -30,8 +30,9 @@ def _split_landing(spark, folder, parts=3):
     return target, files
 
 
-def test_stream_hourly_table_resumes_without_loss_or_repeats(spark, data_dir):
-    folder = f"{data_dir}/sf0.001"
+@pytest.mark.parametrize("name", ["sf0.001", "odd"])
+def test_stream_hourly_table_resumes_without_loss_or_repeats(spark, data_dir, name):
+    folder = f"{data_dir}/{name}"
     inputs = Inputs.from_folder(spark, folder)
     variables = requested_variables(inputs.hourly_variables)
     landing, files = _split_landing(spark, folder)
@@ -60,13 +61,15 @@ def test_stream_latest_readings_matches_batch(spark, data_dir):
     assert_same_rows(rows_of(store.table()), rows_of(jobs.latest_readings(spark, folder)))
 
 
+@pytest.mark.parametrize("name", ["sf0.001", "odd"])
 @pytest.mark.parametrize("stream_name,batch_name", [
     ("stream_payload_rejects", "payload_rejects"),
     ("stream_fetch_summary", "fetch_summary"),
     ("stream_daily_summary_latest", "daily_summary_latest"),
+    ("stream_latest_readings", "latest_readings"),
 ])
-def test_stream_entry_points_match_batch(spark, data_dir, stream_name, batch_name):
-    folder = f"{data_dir}/sf0.001"
+def test_stream_entry_points_match_batch(spark, data_dir, stream_name, batch_name, name):
+    folder = f"{data_dir}/{name}"
     got = getattr(stream_jobs, stream_name)(spark, folder)
     want = getattr(jobs, batch_name)(spark, folder)
     assert_same_rows(rows_of(got, want.columns), rows_of(want))
