@@ -3,7 +3,8 @@
 Each source's documents queue in a fixed shuffled order, again from the start
 once they are through. A document finishes at a virtual time: the words of its
 source up to and including it, divided by the source's target. The mix takes
-documents by virtual finish time, over all sources, up to the total budget.
+documents by virtual finish time, over all sources, up to the total budget. At time 1
+a source has reached its own target, so none runs past it.
 
 Running totals never gather a source in one task: documents fall into buckets of
 bounded size by their place in the order, the buckets' totals are summed first,
@@ -50,8 +51,8 @@ def source_targets(sources: DataFrame, weights: tuple[float, ...], share: float,
     level = ((F.sum("source_size").over(everything) * F.lit(float(share)) - F.coalesce(rest, F.lit(0.0)))
              / F.sum("weight").over(full_first.rowsBetween(Window.currentRow, Window.unboundedFollowing)))
     levels = ranked.withColumn("level", level)
-    reached = F.when(F.col("level") <= F.col("limit") / F.col("weight"), F.col("level"))
-    target = F.least(F.col("limit"), F.coalesce(F.min(reached).over(everything), F.lit(float("inf"))) * F.col("weight"))
+    # The level rises while sources ahead in order are rightly full, then falls again.
+    target = F.least(F.col("limit"), F.max("level").over(everything) * F.col("weight"))
     return levels.withColumn("target", target).select("source", "source_size", "n_docs", "target")
 
 
@@ -96,13 +97,13 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share:
         Window.unboundedPreceding, Window.currentRow)
     queued = placed.withColumn("within", F.sum("size").over(in_bucket)).join(
         starts, F.col("source").eqNullSafe(F.col("_source")) & (F.col("bucket") == F.col("_bucket")))
-    finish = (F.col("before") + F.col("within")) / F.col("target")
-    again = F.col("source_size") / F.col("target")
+    finish = F.try_divide(F.col("before") + F.col("within"), F.col("target"))
+    again = F.try_divide("source_size", "target")
     queued = materialize(queued.select("doc_id", "size", "source_size", "target",
                                        finish.alias("finish"), again.alias("again")), "source-queue")
 
     turns = F.explode(F.transform(F.sequence(F.lit(0), F.lit(most - 1)), lambda k: F.col("finish") + k * F.col("again")))
-    entries = queued.where("size > 0").select("size", turns.alias("finish")).where("finish < 1.5")
+    entries = queued.where("size > 0").select("size", turns.alias("finish")).where("finish <= 1")
     cut = _within_budget(entries, budget, n_docs)
     times = sum((F.when(F.col("finish") + F.lit(k) * F.col("again") <= cut, 1).otherwise(0) for k in range(most)), F.lit(0))
     taken = F.when(F.col("size") > 0, F.col("size") * times).otherwise(0).cast("long")
@@ -111,9 +112,9 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share:
 
 def take_mix(docs: DataFrame, **options) -> DataFrame:
     """Documents that the mix takes, with ``times``, how often each is repeated."""
-    hidden, restore = hide_columns(docs, ["doc_id", "source", "text"])
-    mixed = mix_sources(hidden, **options).where("taken > 0")
-    times = mixed.groupBy(F.col("doc_id").alias("_id")).agg(F.max(F.col("taken") / F.col("size")).cast("int").alias("_times"))
+    docs = docs.drop("times")
+    hidden, _ = hide_columns(docs, ["doc_id", "source", "text"])
+    taken = mix_sources(hidden, **options).where("taken > 0")
+    times = taken.groupBy(F.col("doc_id").alias("_id")).agg(F.max(F.col("taken") / F.col("size")).cast("int").alias("_times"))
     chosen = hidden.join(times, F.col("doc_id").eqNullSafe(F.col("_id")))
-    kept = restore(chosen.withColumnRenamed("_times", "times")) if "times" in docs.columns else None
-    return kept if kept is not None else chosen.select(*hidden.columns, "_times").toDF(*docs.columns, "times")
+    return chosen.select(*hidden.columns, "_times").toDF(*docs.columns, "times")

@@ -34,8 +34,8 @@ from hourlake.llm.words import WHITESPACE, Words, lower_ascii, signed, slices, t
 from hourlake.session import configure, materialize
 
 START, END = 0xFE, 0xFF  # bytes that UTF-8 never uses
-ORDER = 4
-CONTEXTS = 1 << 15
+ORDER = 5
+CONTEXTS = 1 << 17
 SHARED_WORDS = 1 << 18
 _FLUSH = 1 << 20
 
