@@ -36,7 +36,7 @@ from hourlake.session import configure, materialize
 START, END = 0xFE, 0xFF  # bytes that UTF-8 never uses
 ORDER = 5
 CONTEXTS = 1 << 17
-SHARED_WORDS = 1 << 18
+SHARED_WORDS = 1 << 20
 _FLUSH = 1 << 20
 
 
@@ -183,7 +183,7 @@ def _word_hashes(batch: pa.RecordBatch) -> Words:
 
 
 def score_texts(docs: DataFrame, training: DataFrame, order: int = ORDER) -> DataFrame:
-    """``docs`` with n_tokens, n_known, train_tokens, base_score and score (log10 chances)."""
+    """``docs`` without their text, with n_tokens, n_known, train_tokens, base_score and score (log10 chances)."""
     spark = configure(docs.sparkSession)
     model = spark.sparkContext.broadcast(train_bytes(training, order))
     vocabulary = materialize(count_keys(training, lambda batch: _word_hashes(batch).hash), "vocabulary")
@@ -213,7 +213,7 @@ def score_texts(docs: DataFrame, training: DataFrame, order: int = ORDER) -> Dat
         return [pa.array(n + 1, pa.int64()), pa.array(n_known, pa.int64()), pa.array(per_text), pa.array(model.value.score(batch)), rare]
 
     columns = "n_tokens long, n_known long, base_score double, score double, _rare array<long>"
-    scored = materialize(add_columns(docs, score, columns).withColumn("_row", F.monotonically_increasing_id()), "text-scores")
+    scored = materialize(add_columns(docs, score, columns).drop("text").withColumn("_row", F.monotonically_increasing_id()), "text-scores")
     rare = (scored.select("_row", F.explode("_rare").alias("key")).join(vocabulary, "key")
             .groupBy("_row").agg(F.sum(F.log10(F.col("n") + 1)).alias("_logs"), F.count("*").alias("_found")))
     return scored.join(rare, "_row", "left").select(
