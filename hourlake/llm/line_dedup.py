@@ -71,7 +71,7 @@ def repeated_chunks(docs: DataFrame) -> DataFrame:
     repeated = placed.groupBy("one", "two").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first <> last")
     repeated = materialize(repeated.select("one", "two", "first"), "repeated-chunks")
     texts = emit_rows(keyed, lambda batch: _rows(batch, True), columns + ", text binary").join(
-        repeated.select("one", "two"), ["one", "two"], "left_semi")
+        repeated.select("one", "two").hint("merge"), ["one", "two"], "left_semi")
     same = (texts.groupBy("one", "two", "text").agg(F.count("*").alias("n"))
             .groupBy("one", "two").agg(F.count("*").alias("texts")).where("texts = 1").select("one", "two"))
     later = placed.join(repeated.join(same, ["one", "two"]), ["one", "two"]).where(place != F.col("first"))
@@ -81,7 +81,7 @@ def repeated_chunks(docs: DataFrame) -> DataFrame:
 def dedupe_lines(docs: DataFrame) -> DataFrame:
     """Documents with n_lines, n_removed (lines) and kept_text, the text without repeated chunks."""
     starts = materialize(repeated_chunks(docs), "repeated-lines")
-    joined = with_key(docs, key="_key").join(starts.toDF("_starts_key", "_starts"), F.col("_key") == F.col("_starts_key"), "left")
+    joined = with_key(docs, key="_key").join(starts.toDF("_starts_key", "_starts").hint("merge"), F.col("_key") == F.col("_starts_key"), "left")
 
     def keep(batch: pa.RecordBatch) -> list[pa.Array]:
         chunks, text = Chunks(batch.column("text")), batch.column("text")

@@ -116,5 +116,5 @@ def take_mix(docs: DataFrame, **options) -> DataFrame:
     hidden, _ = hide_columns(docs, ["doc_id", "source", "text"])
     taken = mix_sources(hidden, **options).where("taken > 0")
     times = taken.groupBy(F.col("doc_id").alias("_id")).agg(F.max(F.col("taken") / F.col("size")).cast("int").alias("_times"))
-    chosen = hidden.join(times, F.col("doc_id").eqNullSafe(F.col("_id")))
+    chosen = hidden.join(times.hint("merge"), F.col("doc_id").eqNullSafe(F.col("_id")))
     return chosen.select(*hidden.columns, "_times").toDF(*docs.columns, "times")

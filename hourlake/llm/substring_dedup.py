@@ -107,7 +107,7 @@ def repeated_windows(docs: DataFrame, window: int) -> DataFrame:
 def remove_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
     """Documents with n_words, n_removed and kept_text, the words that stay, one space between them."""
     spans = materialize(repeated_windows(docs, window), "repeated-windows")
-    joined = with_key(docs, key="_key").join(spans.toDF("_span_key", "_spans"), F.col("_key") == F.col("_span_key"), "left")
+    joined = with_key(docs, key="_key").join(spans.toDF("_span_key", "_spans").hint("merge"), F.col("_key") == F.col("_span_key"), "left")
 
     def keep(batch: pa.RecordBatch) -> list[pa.Array]:
         n_words, n_removed, kept = [], [], []
