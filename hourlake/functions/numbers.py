@@ -8,6 +8,10 @@ counts stay integers, and a quotient is rounded with integer arithmetic. The
 result is the decimal the rules ask for, independent of partitioning or the
 order in which partial aggregates are merged.
 
+A reading with more places, or too large for that, can't be counted in
+millionths. A group that holds one is computed in doubles instead, so no value
+is dropped and none stops a job.
+
 The rounding helpers take column names: their inputs are referenced several
 times, so callers first bind numerator and denominator to columns of their
 own and each is computed once per row.
@@ -20,6 +24,7 @@ from pyspark.sql import functions as F
 
 MICROS_PER_UNIT = 1_000_000
 _MICRO_DIGITS = 6
+EXACT_BELOW = 1e6
 
 
 def micros(value: Column) -> Column:
@@ -27,6 +32,20 @@ def micros(value: Column) -> Column:
     return F.rint(value * F.lit(float(MICROS_PER_UNIT))).try_cast("long")
 
 
+def is_exact(value: Column) -> Column:
+    """True when the reading is a whole number of millionths of modest size."""
+    return (F.abs(value) < F.lit(EXACT_BELOW)) & (F.rint(value * F.lit(float(MICROS_PER_UNIT))) / F.lit(float(MICROS_PER_UNIT)) == value)
+
+
+def total_aggregates(name: str, alias: str) -> list[Column]:
+    """Sum in millionths, count, and the sum in doubles if the exact one can't be used."""
+    value = F.col(name)
+    exact = F.try_sum(F.when(is_exact(value), micros(value)))
+    inexact = F.bool_or(~is_exact(value)) | (exact.isNull() & (F.count(value) > 0))
+    return [exact.alias(f"_{alias}_sum"), F.count(value).alias(f"_{alias}_n"),
+            F.when(inexact, F.sum(value)).alias(f"_{alias}_double")]
+
+
 def _scale(digits: int) -> int:
     if not 0 <= digits <= _MICRO_DIGITS:
         raise ValueError(f"digits must lie in 0..{_MICRO_DIGITS}")
@@ -80,12 +99,15 @@ def with_rounded(df: DataFrame, out: str, num: Column, den_count: Column, digits
 
 
 def with_deviation(df: DataFrame, out: str, value: Column, total_micros: Column, count: Column,
-                   digits: int = 2) -> DataFrame:
+                   total_double: Column, digits: int = 2) -> DataFrame:
     """Add ``out`` = value - total/count, exactly, rounded half to even.
 
     (value * n - total) / n is computed in integer millionths; NULL when the
-    value is NULL or the group holds no value.
+    value is NULL or the group holds no value. Where ``total_double`` is not
+    NULL the group has no exact total and doubles are used.
     """
-    num = F.when(value.isNotNull(), micros(value) * count.cast("long") - total_micros)
+    usable = value.isNotNull() & total_double.isNull()
+    num = F.when(usable, F.try_subtract(F.try_multiply(micros(value), count.cast("long")), total_micros))
     rounded = with_rounded(df, out, num, count, digits, half_even=True)
-    return rounded.withColumn(out, F.col(out) + F.lit(0.0))
+    rough = F.rint((value - total_double / count) * F.lit(float(10 ** digits))) / F.lit(float(10 ** digits))
+    return rounded.withColumn(out, F.coalesce(F.col(out), F.when(total_double.isNotNull(), rough)) + F.lit(0.0))

@@ -1,15 +1,16 @@
 """Parsing payload bodies in the JVM, one payload at a time.
 
 A body is parsed once with a declared schema in which every hourly element is
-text, so a bad element never nulls its whole array. The body is wrapped in
-brackets before parsing: a body holding exactly one JSON value then parses to
-an array of length one, while truncated text, trailing values or an empty body
-do not. NaN, Infinity and -Infinity count as numbers. Member names are
-case-sensitive.
+text, so a bad element never nulls its whole array. The body is wrapped in an
+array with an end marker behind it. A body holding exactly one JSON value then
+parses to two elements, the marker last; truncated text, trailing text or values
+and an empty body do not. NaN, Infinity and -Infinity count as numbers. Member
+names are case-sensitive.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -27,6 +28,10 @@ JSON_OPTIONS = {
 _QUOTED_NON_FINITE = {'"NaN"': "NaN", '"Infinity"': "Infinity", '"-Infinity"': "-Infinity"}
 
 
+# Marks the end of a body; random, so that no body can hold it.
+_END = uuid.uuid4().hex
+
+
 def hourly_struct(variables: Sequence[str], element: T.DataType = T.StringType()) -> T.StructType:
     """``hourly`` with time as text and each variable as an array of ``element``."""
     fields = [T.StructField("time", T.ArrayType(T.StringType()))]
@@ -35,11 +40,24 @@ def hourly_struct(variables: Sequence[str], element: T.DataType = T.StringType()
 
 
 def document_schema(variables: Sequence[str], element: T.DataType = T.StringType()) -> T.ArrayType:
-    return T.ArrayType(T.StructType([T.StructField("hourly", hourly_struct(variables, element))]))
+    return T.ArrayType(T.StructType([T.StructField("hourly", hourly_struct(variables, element)),
+                                     T.StructField("_end", T.StringType())]))
 
 
 def _wrapped(body: Column) -> Column:
-    return F.concat(F.lit("["), body, F.lit("]"))
+    return F.concat(F.lit("["), body, F.lit(f',{{"_end":"{_END}"}}]'))
+
+
+def is_whole(document: Column) -> Column:
+    """True when a parsed document is one value followed by the end marker."""
+    return (F.size(document) == 2) & F.coalesce(F.try_element_at(document, F.lit(2))["_end"] == _END, F.lit(False))
+
+
+def has_unknown_numbers(body: Column) -> Column:
+    """True when the body holds a number token such as INF or +Infinity, which the
+    parser takes but JSON with NaN and infinities doesn't have."""
+    outside_text = F.regexp_replace(body, r'"(?:[^"\\]|\\.)*+"', '""')
+    return (body.contains("INF") | body.contains("+Infinity")) & outside_text.rlike(r"INF|\+Infinity")
 
 
 def parse_document(body: Column, variables: Sequence[str],
@@ -60,8 +78,8 @@ def is_single_json_value(body: Column) -> Column:
     It re-reads the body, so callers evaluate it only for the rare bodies the
     object parse rejects.
     """
-    values = F.from_json(_wrapped(body), T.ArrayType(T.StringType()), JSON_OPTIONS)
-    return F.coalesce(F.size(values) == 1, F.lit(False))
+    values = F.from_json(F.concat(F.lit("["), body, F.lit(f',"{_END}"]')), T.ArrayType(T.StringType()), JSON_OPTIONS)
+    return F.coalesce((F.size(values) == 2) & (F.try_element_at(values, F.lit(2)) == _END), F.lit(False))
 
 
 def element_text(element: Column) -> Column:

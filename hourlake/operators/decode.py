@@ -44,7 +44,7 @@ def _parsed(body: Column, variables: Sequence[str]) -> Column:
         value = F.try_element_at(d, F.lit(1))
         return F.struct(
             d.isNull().alias("doc_null"),
-            F.size(d).alias("doc_size"),
+            payload_json.is_whole(d).alias("whole"),
             value.isNull().alias("value_null"),
             value["hourly"].alias("hourly"),
         )
@@ -87,7 +87,8 @@ def _status(variables: Sequence[str]) -> Column:
         F.when(F.col("transport_status") != F.lit("ok"), F.col("transport_status"))
         .when(F.col("doc_null") & ~payload_json.is_single_json_value(F.col("body")),
               F.lit("invalid_json"))
-        .when(~F.col("doc_null") & (F.col("doc_size") != 1), F.lit("invalid_json"))
+        .when(~F.col("doc_null") & ~F.col("whole"), F.lit("invalid_json"))
+        .when(payload_json.has_unknown_numbers(F.col("body")), F.lit("invalid_json"))
         .when(F.col("doc_null") | F.col("value_null") | hourly.isNull(), F.lit("missing_hourly"))
         .when(time.isNull() | (n == 0), F.lit("empty_series"))
         .when(ragged, F.lit("ragged"))
@@ -107,8 +108,8 @@ def decode(payloads: DataFrame, variables: Sequence[str]) -> DataFrame:
     parsed = parsed.select("*", _text_parsed(F.col("body"), _needs_text(variables), variables))
     time = F.col("hourly")["time"]
     status = _status(variables)
-    hours = F.when(time.isNotNull(), F.size(time)).otherwise(F.lit(0)).cast("long")
-    keep = [c for c in parsed.columns if c not in ("doc_null", "doc_size", "value_null")]
+    hours = F.when(time.isNotNull() & F.col("whole") & ~payload_json.has_unknown_numbers(F.col("body")), F.size(time)).otherwise(F.lit(0)).cast("long")
+    keep = [c for c in parsed.columns if c not in ("doc_null", "whole", "value_null")]
     out = parsed.select(*keep, status.alias("status"), hours.alias("hours"))
     fetched = ((F.col("transport_status") == F.lit("ok"))
                & ~F.col("status").isin(*NOT_FETCHED_BODY_STATUSES))

@@ -51,8 +51,7 @@ def with_heat_and_severity(rows: DataFrame) -> DataFrame:
 def daily_temperature_totals(rows: DataFrame) -> DataFrame:
     """Per (city_name, date): exact sum of temperatures in millionths and their count."""
     return rows.groupBy("city_name", "date").agg(
-        F.sum(numbers.micros(F.col("temperature_2m"))).alias("_t_total"),
-        F.count("temperature_2m").alias("_t_count"))
+        *numbers.total_aggregates("temperature_2m", "t"))
 
 
 def with_daily_deviation(rows: DataFrame, totals: DataFrame | None = None) -> DataFrame:
@@ -63,8 +62,8 @@ def with_daily_deviation(rows: DataFrame, totals: DataFrame | None = None) -> Da
         totals = daily_temperature_totals(rows)
     joined = rows.join(totals, ["city_name", "date"], "left")
     out = numbers.with_deviation(joined, "temp_deviation_from_daily_mean", F.col("temperature_2m"),
-                                 F.col("_t_total"), F.col("_t_count"))
-    return out.drop("_t_total", "_t_count")
+                                 F.col("_t_sum"), F.col("_t_n"), F.col("_t_double"))
+    return out.drop("_t_sum", "_t_n", "_t_double")
 
 
 def run_instant(at: datetime | None = None) -> Column:

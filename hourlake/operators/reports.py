@@ -1,7 +1,7 @@
 """The reports over hourly rows: daily summary, extreme moments and rollups.
 
-Aggregates are computed on exact integer millionths (see functions.numbers) and
-rounded once at the end, half away from zero: the means, extremes and the range
+Totals are computed on exact integer millionths where readings allow (see
+functions.numbers) and rounded once at the end, half away from zero: the means, extremes and the range
 to one place, total precipitation to two. All aggregates here combine
 map-side, so a location holding a large share of the rows is pre-aggregated in
 every task before the shuffle.
@@ -17,55 +17,48 @@ from hourlake import config, schemas
 from hourlake.functions import numbers
 
 
-def _total(name: str) -> Column:
-    return F.sum(numbers.micros(F.col(name)))
+def _rounded(df: DataFrame, totals: dict[str, tuple[str, bool, int]]) -> DataFrame:
+    """Add rounded totals or means: output -> (alias of the aggregates, mean or not, digits)."""
+    exact = numbers.with_rounded_many(df, [
+        (out, F.col(f"_{alias}_sum"), F.col(f"_{alias}_n") if mean else F.lit(1), digits)
+        for out, (alias, mean, digits) in totals.items()])
+    # Groups without an exact total carry one in doubles.
+    return exact.withColumns({
+        out: F.when(F.col(f"_{alias}_double").isNotNull(),
+                    F.round(F.col(f"_{alias}_double") / (F.col(f"_{alias}_n") if mean else F.lit(1)), digits)).otherwise(F.col(out))
+        for out, (alias, mean, digits) in totals.items()})
 
 
-def _rounded(df: DataFrame, specs: list[tuple]) -> DataFrame:
-    """Apply exact half-away rounding for (output, numerator, count, digits) specs."""
-    return numbers.with_rounded_many(df, specs)
-
-
-def _mean(alias: str, out: str, digits: int = 1) -> tuple:
-    return (out, F.col(f"_{alias}_sum"), F.col(f"_{alias}_n"), digits)
-
-
-def _one(out: str, col: Column, digits: int) -> tuple:
-    return (out, col, F.lit(1), digits)
+def _range(low: Column, high: Column) -> Column:
+    """high - low to one place; exact where both are whole millionths."""
+    exact = (numbers.micros(high) - numbers.micros(low)).cast("decimal(20,0)") / F.lit(numbers.MICROS_PER_UNIT)
+    return F.when(numbers.is_exact(low) & numbers.is_exact(high), F.round(exact, 1).cast("double")).otherwise(F.round(high - low, 1))
 
 
 def summary_aggregates() -> list[Column]:
-    """Partial aggregates of the daily summary, all mergeable integers."""
+    """Partial aggregates of the daily summary, all mergeable."""
     return [
-        _total("temperature_2m").alias("_t_sum"),
-        F.count("temperature_2m").alias("_t_n"),
-        F.min(numbers.micros(F.col("temperature_2m"))).alias("_t_min"),
-        F.max(numbers.micros(F.col("temperature_2m"))).alias("_t_max"),
-        _total("relative_humidity_2m").alias("_rh_sum"),
-        F.count("relative_humidity_2m").alias("_rh_n"),
-        _total("precipitation").alias("_p_sum"),
-        _total("wind_speed_10m").alias("_w_sum"),
-        F.count("wind_speed_10m").alias("_w_n"),
-        F.max(numbers.micros(F.col("wind_gusts_10m"))).alias("_g_max"),
+        *numbers.total_aggregates("temperature_2m", "t"),
+        F.min("temperature_2m").alias("_t_min"),
+        F.max("temperature_2m").alias("_t_max"),
+        *numbers.total_aggregates("relative_humidity_2m", "rh"),
+        *numbers.total_aggregates("precipitation", "p"),
+        *numbers.total_aggregates("wind_speed_10m", "w"),
+        F.max("wind_gusts_10m").alias("_g_max"),
         F.count_if(F.col("is_severe_weather")).alias("_severe"),
-        _total("heat_index").alias("_hi_sum"),
-        F.count("heat_index").alias("_hi_n"),
+        *numbers.total_aggregates("heat_index", "hi"),
     ]
 
 
 def summary_columns(agg: DataFrame, keys: list[str]) -> DataFrame:
     """Rounded report columns from the partial aggregates."""
-    rounded = _rounded(agg, [
-        _mean("t", "avg_temp_c"),
-        _one("min_temp_c", F.col("_t_min"), 1),
-        _one("max_temp_c", F.col("_t_max"), 1),
-        _one("temp_range_c", F.col("_t_max") - F.col("_t_min"), 1),
-        _mean("rh", "avg_humidity_pct"),
-        _one("total_precipitation_mm", F.col("_p_sum"), 2),
-        _mean("w", "avg_wind_speed_kmh"),
-        _one("max_wind_gust_kmh", F.col("_g_max"), 1),
-        _mean("hi", "avg_heat_index"),
-    ])
+    rounded = _rounded(agg, {
+        "avg_temp_c": ("t", True, 1), "avg_humidity_pct": ("rh", True, 1), "total_precipitation_mm": ("p", False, 2),
+        "avg_wind_speed_kmh": ("w", True, 1), "avg_heat_index": ("hi", True, 1),
+    }).withColumns({
+        "min_temp_c": F.round("_t_min", 1), "max_temp_c": F.round("_t_max", 1),
+        "temp_range_c": _range(F.col("_t_min"), F.col("_t_max")), "max_wind_gust_kmh": F.round("_g_max", 1),
+    })
     return rounded.select(*keys, *[
         F.col(c) if c != "severe_weather_hours" else F.col("_severe").cast("long").alias(c)
         for c in schemas.DAILY_SUMMARY_NAMES[2:]])
@@ -130,11 +123,9 @@ def hourly_profile(current: DataFrame) -> DataFrame:
     """Per location and local hour of day: readings and rounded means."""
     agg = current.groupBy("city_name", "hour").agg(
         F.count(F.lit(1)).alias("readings"),
-        _total("temperature_2m").alias("_t_sum"), F.count("temperature_2m").alias("_t_n"),
-        _total("relative_humidity_2m").alias("_rh_sum"), F.count("relative_humidity_2m").alias("_rh_n"),
-        _total("heat_index").alias("_hi_sum"), F.count("heat_index").alias("_hi_n"))
-    out = _rounded(agg, [_mean("t", "avg_temp_c"), _mean("rh", "avg_humidity_pct"),
-                         _mean("hi", "avg_heat_index")])
+        *numbers.total_aggregates("temperature_2m", "t"), *numbers.total_aggregates("relative_humidity_2m", "rh"),
+        *numbers.total_aggregates("heat_index", "hi"))
+    out = _rounded(agg, {"avg_temp_c": ("t", True, 1), "avg_humidity_pct": ("rh", True, 1), "avg_heat_index": ("hi", True, 1)})
     return out.select("city_name", "hour", "readings", "avg_temp_c", "avg_humidity_pct", "avg_heat_index")
 
 
@@ -142,14 +133,11 @@ def monthly_summary(current: DataFrame) -> DataFrame:
     """Per location and calendar month of the local date."""
     agg = current.groupBy("city_name", F.trunc("date", "month").alias("month")).agg(
         F.count_distinct("date").alias("days"),
-        _total("temperature_2m").alias("_t_sum"), F.count("temperature_2m").alias("_t_n"),
-        F.min(numbers.micros(F.col("temperature_2m"))).alias("_t_min"),
-        F.max(numbers.micros(F.col("temperature_2m"))).alias("_t_max"),
-        _total("precipitation").alias("_p_sum"),
+        *numbers.total_aggregates("temperature_2m", "t"), F.min("temperature_2m").alias("_t_min"), F.max("temperature_2m").alias("_t_max"),
+        *numbers.total_aggregates("precipitation", "p"),
         F.count_if(F.col("is_severe_weather")).alias("_severe"))
-    out = _rounded(agg, [_mean("t", "avg_temp_c"), _one("min_temp_c", F.col("_t_min"), 1),
-                         _one("max_temp_c", F.col("_t_max"), 1),
-                         _one("total_precipitation_mm", F.col("_p_sum"), 2)])
+    out = _rounded(agg, {"avg_temp_c": ("t", True, 1), "total_precipitation_mm": ("p", False, 2)}).withColumns(
+        {"min_temp_c": F.round("_t_min", 1), "max_temp_c": F.round("_t_max", 1)})
     return out.select("city_name", "month", "days", "avg_temp_c", "min_temp_c", "max_temp_c",
                       "total_precipitation_mm", F.col("_severe").cast("long").alias("severe_weather_hours"))
 

@@ -8,10 +8,12 @@ lost executor recomputes from the checkpoint rather than from the raw bodies.
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import datetime
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hourlake import session
 from hourlake.operators import decode as decode_ops
@@ -24,10 +26,14 @@ from hourlake.sources.tables import Inputs, requested_variables
 class WeatherRun:
     """Stages of the ingestion job over one folder of raw tables."""
 
-    def __init__(self, spark: SparkSession, folder: str, fetched_at: datetime | None = None):
+    def __init__(self, spark: SparkSession, folder: str, fetched_at: datetime | None = None, run_id: int | None = None):
+        """``run_id`` restricts the payloads to one run's, from the scan on."""
         self.spark = session.configure(spark)
         self.folder = folder
         self.inputs = Inputs.from_folder(spark, folder)
+        if run_id is not None:
+            payloads = self.inputs.payloads.where(F.col("run_id") == F.lit(run_id))
+            self.inputs = replace(self.inputs, payloads=payloads)
         self.fetched_at = fetched_at
 
     @cached_property

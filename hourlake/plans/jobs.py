@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import hashlib
 import logging
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -104,6 +104,17 @@ def daily_summary(spark: SparkSession, folder: str) -> DataFrame:
     return reports.daily_summary(_run(spark, folder).readings_with_flags)
 
 
+def daily_summary_by_run(spark: SparkSession, folder: str, run_id: int | None = None) -> DataFrame:
+    """Report 1 over one run's payloads only; by default the newest run that gave rows."""
+    if run_id is None:
+        run = _run(spark, folder)
+        scheduled = run.inputs.fetch_runs.select("run_id")
+        given = hourly_ops.located(run.decoded, run.inputs.locations).join(scheduled, "run_id", "left_semi")
+        run_id = given.agg(F.max("run_id")).first()[0]
+    # Without any such run no payload matches and the report is empty.
+    return reports.daily_summary(WeatherRun(spark, folder, run_id=-1 if run_id is None else run_id).readings_with_flags)
+
+
 def extreme_moments(spark: SparkSession, folder: str) -> DataFrame:
     return reports.extreme_moments(_run(spark, folder).readings_with_flags)
 
@@ -266,9 +277,10 @@ def failure_rates_by_location(spark: SparkSession, folder: str) -> DataFrame:
     return monitoring.failure_rates_by_location(_run(spark, folder).decoded)
 
 
-def freshness_check(spark: SparkSession, folder: str) -> DataFrame:
+def freshness_check(spark: SparkSession, folder: str, as_of: datetime | None = None) -> DataFrame:
+    """Stale locations at ``as_of``, by default the newest landing time."""
     run = _run(spark, folder)
-    as_of = monitoring.newest_landing(run.inputs.payloads)
+    as_of = as_of or monitoring.newest_landing(run.inputs.payloads)
     return monitoring.freshness_check(run.decoded, run.inputs.locations, as_of)
 
 
@@ -309,10 +321,10 @@ def published_table(spark: SparkSession, folder: str) -> VersionedTable:
 
 
 def refresh_run(spark: SparkSession, folder: str, run_id: int | None = None) -> DataFrame:
-    run = _run(spark, folder)
     if run_id is None:
-        run_id = run.inputs.fetch_runs.agg(F.max("run_id")).first()[0]
-    decoded = run.decoded.filter(F.col("run_id") == F.lit(run_id))
+        run_id = _run(spark, folder).inputs.fetch_runs.agg(F.max("run_id")).first()[0]
+    run = WeatherRun(spark, folder, run_id=run_id)
+    decoded = session.materialize(run.decoded, "refresh_payloads")
     session.checkpoint_root(spark)
     report = refresh_ops.refresh(
         decoded, run.inputs.locations, run.variables, int(run_id), published_table(spark, folder),

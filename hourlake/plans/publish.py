@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from hourlake.session import table_or_none
+
 _LOG_SCHEMA = T.StructType([
     T.StructField("version", T.StringType()),
     T.StructField("published_at", T.TimestampType()),
@@ -35,10 +37,7 @@ class VersionedTable:
         self.log_path = f"{self.root}/_log"
 
     def _log(self) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(_LOG_SCHEMA).parquet(self.log_path)
-        except Exception:
-            return None
+        return table_or_none(self.spark, self.log_path, _LOG_SCHEMA)
 
     def current_version(self) -> str | None:
         log = self._log()

@@ -22,23 +22,16 @@ from hourlake.plans.publish import VersionedTable
 _SOURCE = list(merge.SOURCE_ORDER)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except Exception:
-        return False
-
-
 def write_by_date(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write partitioned by date, each task holding a contiguous range of
-    (date, city_name): a task writes files for few dates, and a date with
-    many rows is still split across tasks by the sampled range bounds.
+    (date, city_name, timestamp): a task writes files for few dates, and a busy date or
+    location-day is still split across tasks by the sampled range bounds.
 
     Overwriting replaces only the date partitions present in ``df``.
     """
     parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    (df.repartitionByRange(parts, "date", "city_name")
+    order = [c for c in ("date", "city_name", "timestamp") if c in df.columns]
+    (df.repartitionByRange(parts, *order)
      .write.mode(mode).option("partitionOverwriteMode", "dynamic")
      .partitionBy("date").parquet(path))
 
@@ -51,7 +44,7 @@ class CurrentReadingsStore:
         self.path = path.rstrip("/")
 
     def stored(self) -> DataFrame | None:
-        return self.spark.read.parquet(self.path) if _exists(self.spark, self.path) else None
+        return session.table_or_none(self.spark, self.path)
 
     def upsert(self, rows: DataFrame) -> None:
         """Merge typed rows (with source order and received_at) into the store."""

@@ -17,7 +17,9 @@ from __future__ import annotations
 import uuid
 
 from pyspark import cloudpickle
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 _SQL_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -59,6 +61,21 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def table_or_none(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if nothing is stored there yet.
+
+    Only a missing path means that. Any other storage error is raised, since
+    treating it as an empty table would lose or repeat stored rows.
+    """
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    try:
+        return reader.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+
+
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder for one run of one job; never shared between runs."""
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"

@@ -41,20 +41,16 @@ class Inputs:
         )
 
 
-def requested_variables(hourly_variables: DataFrame, limit: int = 256) -> tuple[str, ...]:
+def requested_variables(hourly_variables: DataFrame) -> tuple[str, ...]:
     """Names of the requested variables in configured order.
 
     The list shapes the payload schema, so it is needed when the plan is built.
-    It comes from a small configuration table, bounded here so that a
-    misconfigured table cannot pull an unbounded result to the driver.
+    It comes from the configuration table, one row per variable.
     """
     rows = (hourly_variables.filter(F.col("requested"))
             .select("variable", "position")
             .orderBy("position", "variable")
-            .limit(limit + 1)
             .collect())
-    if len(rows) > limit:
-        raise ValueError(f"more than {limit} requested hourly variables")
     names = tuple(r["variable"] for r in rows)
     if not names:
         raise ValueError("no hourly variable is marked as requested")

@@ -94,17 +94,17 @@ def start_daily_summary_latest(stream: DataFrame, locations: DataFrame, variable
         decoded = decode_ops.decode(batch, variables)
         rows = hourly_ops.hourly_readings(decoded, locations, variables)
         rows = session.materialize(rows, "stream_rows")
+        if rows.isEmpty():
+            return
         store.upsert(rows)
         touched = rows.select("city_name", "date").distinct()
         current = store.stored().join(touched, ["city_name", "date"], "left_semi")
         fresh = reports.daily_summary(hourly_ops.with_heat_and_severity(current))
-        try:
-            old = spark.read.parquet(summary_path)
+        old = session.table_or_none(spark, summary_path)
+        if old is not None:
             keep = old.join(touched.select("date").distinct(), "date", "left_semi") \
                       .join(touched, ["city_name", "date"], "left_anti")
             fresh = fresh.unionByName(keep.select(*fresh.columns))
-        except Exception:
-            pass
         write_by_date(session.materialize(fresh, "stream_summary"), summary_path)
 
     run_until_caught_up(stream.writeStream.foreachBatch(process), checkpoint)

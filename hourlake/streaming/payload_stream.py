@@ -41,10 +41,8 @@ def batch_folder_writer(path: str) -> Callable[[DataFrame, int], None]:
 
 def read_batch_folders(spark: SparkSession, path: str, schema) -> DataFrame:
     """All batches written by batch_folder_writer, without the batch column."""
-    try:
-        return spark.read.parquet(path).drop("batch_id")
-    except Exception:
-        return spark.createDataFrame([], schema)
+    stored = session.table_or_none(spark, path)
+    return spark.createDataFrame([], schema) if stored is None else stored.drop("batch_id")
 
 
 def run_until_caught_up(writer, checkpoint: str, name: str | None = None) -> None:

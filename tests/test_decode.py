@@ -47,6 +47,11 @@ CASES = [
     ("ok", "invalid_json", '{"hourly":{"time":["2026-03-04T17:00"'),
     ("ok", "invalid_json", '{"hourly":{}} {"hourly":{}}'),
     ("ok", "invalid_json", ''),
+    ("ok", "invalid_json", '{"hourly":{"time":["2026-03-04T17:00"]}}] junk'),
+    ("ok", "invalid_json", '{"hourly":{"time":["2026-03-04T17:00"]}}],[1'),
+    ("ok", "invalid_json", '{"hourly":{"time":["2026-03-04T17:00"],"temperature_2m":[INF]}}'),
+    ("ok", "invalid_json", '{"hourly":{"time":["2026-03-04T17:00"],"temperature_2m":[+Infinity]}}'),
+    ("ok", "ok", '{"note":"+Infinity \\" INF","hourly":{"time":["2026-03-04T17:00"],"temperature_2m":[-Infinity]}}'),
     ("ok", "invalid_json", "{'hourly': 1}"),
     ("ok", "missing_hourly", '{}'),
     ("ok", "missing_hourly", 'null'),

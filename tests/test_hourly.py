@@ -89,3 +89,41 @@ def test_coercion_of_elements(spark):
     got = df.select(readings.read_measure(F.col("t")).alias("m"), readings.read_code(F.col("t")).alias("c")).collect()
     assert [r["m"] for r in got] == [1.5, None, None, 2.5, None, None, None, None, 65.0, 65.5, 100.0, None]
     assert [r["c"] for r in got] == [None, None, None, None, None, None, None, None, 65, None, 100, None]
+
+
+def _readings(spark, temperatures):
+    """Made-up rows of one location-day with these temperatures."""
+    rows = [("Testville", t) for t in temperatures]
+    df = spark.createDataFrame(rows, "city_name string, temperature_2m double")
+    others = {c: F.lit(None).cast("double") for c in ("relative_humidity_2m", "precipitation", "wind_speed_10m", "wind_gusts_10m", "heat_index")}
+    return df.withColumns({"date": F.lit("2026-03-04").cast("date"), "is_severe_weather": F.lit(False), **others})
+
+
+@pytest.mark.parametrize(("temperatures", "mean", "low", "high", "span"), [
+    ([1e13, 10.0], 5000000000005.0, 10.0, 1e13, 9999999999990.0),
+    ([9e12, 9e12], 9e12, 9e12, 9e12, 0.0),
+    ([0.0499999999], 0.0, 0.0, 0.0, 0.0),
+    ([0.05, 0.05], 0.1, 0.1, 0.1, 0.0),
+    ([-0.1, 0.25, None], 0.1, -0.1, 0.3, 0.4),
+])
+def test_summary_of_any_magnitude(spark, temperatures, mean, low, high, span):
+    r = reports.daily_summary(_readings(spark, temperatures)).first()
+    assert (r.avg_temp_c, r.min_temp_c, r.max_temp_c, r.temp_range_c) == (mean, low, high, span)
+
+
+def test_deviation_of_any_magnitude(spark):
+    rows = hourly_ops.with_daily_deviation(_readings(spark, [5e12, 1.0, 2.0, None]))
+    found = {r.temperature_2m: r.temp_deviation_from_daily_mean for r in rows.collect()}
+    assert found[None] is None and found[5e12] > 3.3e12 and found[1.0] < -1.6e12
+
+
+def test_summary_of_one_run(spark, data_dir):
+    folder = f"{data_dir}/sf0.01"
+    model = Model(folder)
+    runs = {p["payload_id"]: p["run_id"] for p in model.payloads}
+    run_id = max(r["run_id"] for r in spark.read.parquet(f"{folder}/fetch_runs.parquet").collect() if r["run_id"] in runs.values())
+    kept = [p for p in model.decoded if p["run_id"] == run_id and p["decoded_status"] == "ok"]
+    found = jobs.daily_summary_by_run(spark, folder, run_id)
+    assert {r.city_name for r in found.collect()} <= {p["city_name"] for p in kept}
+    assert jobs.daily_summary_by_run(spark, folder, 1).count() == 0
+    assert jobs.daily_summary_by_run(spark, folder).count() > 0

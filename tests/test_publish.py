@@ -1,3 +1,4 @@
+import pytest
 from pyspark.sql import functions as F
 
 from hourlake import session
@@ -65,3 +66,12 @@ def test_refresh_run_entry_point(spark, data_dir):
     r = out[0]
     assert r["attempted"] == r["succeeded"] + r["failed"]
     assert r["published"] == (r["rows_sent"] > 0)
+
+
+def test_only_a_missing_path_means_no_table(spark, tmp_path):
+    assert session.table_or_none(spark, f"{tmp_path}/nothing") is None
+    broken = tmp_path / "broken"
+    broken.mkdir()
+    (broken / "part-0.parquet").write_text("not a table")
+    with pytest.raises(Exception):
+        session.table_or_none(spark, str(broken))
