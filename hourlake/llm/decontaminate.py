@@ -19,6 +19,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -100,10 +101,10 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, length: int =
     items found), hit_ranges (first word and word after the last, in turn) and
     clean_text: the text without the hit words when ``cut`` is set, else null.
     """
-    spark = configure(docs.sparkSession)
+    configure(docs.sparkSession)
 
     for number, (texts, ids) in enumerate(_blocks(benchmark, block_bytes)):
-        windows = spark.sparkContext.broadcast(WindowSet(texts, ids, length))
+        windows = SimpleNamespace(value=WindowSet(texts, ids, length))
 
         def mark(batch: pa.RecordBatch, windows=windows, again=number > 0) -> list[pa.Array]:
             words = _split(batch.column("text"))

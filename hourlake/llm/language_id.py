@@ -17,6 +17,7 @@ replaced.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -143,7 +144,7 @@ def train(shares: np.ndarray, labels: list[str], dimensions: int = 16, epochs: i
 
 def identify(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
     """Documents with their predicted language, calibrated score and whether it is rejected."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = SimpleNamespace(value=model)  # pickled with the task, class included
 
     def predict(batch: pa.RecordBatch) -> list[pa.Array]:
         model, lettered = shared.value, np.array(batch.column("_lettered").to_pylist(), dtype=bool)

@@ -23,6 +23,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -185,7 +186,7 @@ def _word_hashes(batch: pa.RecordBatch) -> Words:
 def score_texts(docs: DataFrame, training: DataFrame, order: int = ORDER) -> DataFrame:
     """``docs`` without their text, with n_tokens, n_known, train_tokens, base_score and score (log10 chances)."""
     spark = configure(docs.sparkSession)
-    model = spark.sparkContext.broadcast(train_bytes(training, order))
+    model = SimpleNamespace(value=train_bytes(training, order))
     vocabulary = materialize(count_keys(training, lambda batch: _word_hashes(batch).hash), "vocabulary")
     n_texts = training.count()
     words, distinct = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
