@@ -181,9 +181,10 @@ def unknown_variables(spark: SparkSession, folder: str) -> DataFrame:
 
 # Merged current readings ---------------------------------------------------------
 
-def latest_readings(spark: SparkSession, folder: str) -> DataFrame:
+def latest_readings(spark: SparkSession, folder: str, store_path: str | None = None) -> DataFrame:
+    """Merge into the current readings at ``store_path``; by default start a new table."""
     run = _run(spark, folder)
-    store = CurrentReadingsStore(spark, session.new_work_dir(spark, "current_readings"))
+    store = CurrentReadingsStore(spark, store_path or session.new_work_dir(spark, "current_readings"))
     store.upsert(run.readings)
     return store.table()
 
@@ -252,9 +253,10 @@ def location_coverage(spark: SparkSession, folder: str) -> DataFrame:
     return monitoring.location_coverage(run.decoded, run.current, run.inputs.locations)
 
 
-def watermark_append(spark: SparkSession, folder: str) -> DataFrame:
+def watermark_append(spark: SparkSession, folder: str, store_path: str | None = None) -> DataFrame:
+    """Append to the table at ``store_path`` and go on from its marks; by default start a new table."""
     run = _run(spark, folder)
-    store = HighWaterMarkStore(spark, session.new_work_dir(spark, "appended"))
+    store = HighWaterMarkStore(spark, store_path or session.new_work_dir(spark, "appended"))
     store.append(run.readings)
     return store.table()
 

@@ -46,6 +46,15 @@ class VersionedTable:
         row = log.orderBy(F.col("published_at").desc(), F.col("version").desc()).select("version").first()
         return None if row is None else row["version"]
 
+    def versions(self) -> list[str]:
+        """All recorded versions, oldest first."""
+        log = self._log()
+        return [] if log is None else [r["version"] for r in log.orderBy("published_at", "version").collect()]
+
+    def new_version(self) -> str:
+        """A name for a version, unused so far."""
+        return f"v={datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+
     def read(self, schema: T.StructType | None = None) -> DataFrame | None:
         version = self.current_version()
         if version is None:
@@ -57,7 +66,7 @@ class VersionedTable:
 
     def stage(self, df: DataFrame, partition_by: list[str] | None = None) -> str:
         """Write a new, unpublished version and return its name."""
-        version = f"v={datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+        version = self.new_version()
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)

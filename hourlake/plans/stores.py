@@ -81,25 +81,31 @@ class CurrentReadingsStore:
 
 
 class HighWaterMarkStore:
-    """Append-only hourly rows plus each location's high-water mark."""
+    """Append-only hourly rows plus each location's high-water mark.
+
+    Every append writes its rows and the new marks into a folder of its own and
+    records both in one commit. An append that stops before the commit leaves only
+    a folder nobody reads, so running it again neither loses nor repeats rows.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.rows_path = f"{root.rstrip('/')}/rows"
-        self.marks_root = f"{root.rstrip('/')}/marks"
+        self.appends = VersionedTable(spark, root)
 
     def current_marks(self) -> DataFrame | None:
-        return VersionedTable(self.spark, self.marks_root).read()
+        version = self.appends.current_version()
+        return None if version is None else self.spark.read.parquet(f"{self.appends.root}/{version}/marks")
 
     def append(self, rows: DataFrame) -> None:
-        """Append the rows above each location's mark, then advance the marks."""
+        """Append the rows above each location's mark and advance the marks."""
         start = self.current_marks()
-        appended = merge.watermark_append(rows, start)
-        appended = session.materialize(appended, "appended")
-        appended.write.mode("append").parquet(self.rows_path)
-        marks = VersionedTable(self.spark, self.marks_root)
-        new_marks = session.materialize(merge.updated_marks(appended, start), "marks")
-        marks.commit(marks.stage(new_marks), new_marks.count())
+        version = self.appends.new_version()
+        folder = f"{self.appends.root}/{version}"
+        merge.watermark_append(rows, start).write.parquet(f"{folder}/rows")
+        appended = self.spark.read.parquet(f"{folder}/rows")
+        merge.updated_marks(appended, start).write.parquet(f"{folder}/marks")
+        self.appends.commit(version, appended.count())
 
     def table(self) -> DataFrame:
-        return self.spark.read.parquet(self.rows_path)
+        """The rows of all recorded appends; at least one must have been made."""
+        return self.spark.read.parquet(*[f"{self.appends.root}/{v}/rows" for v in self.appends.versions()])

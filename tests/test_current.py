@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from hourlake import schemas, session
 from hourlake.plans import jobs
 from hourlake.plans.context import WeatherRun
+from hourlake.plans.publish import VersionedTable
 from hourlake.plans.stores import CurrentReadingsStore, HighWaterMarkStore
 from brute_force import Model, days
 from helpers import assert_same_rows, rows_of
@@ -205,3 +206,20 @@ def test_watermark_marks_carry_across_runs(spark, data_dir):
     once = HighWaterMarkStore(spark, session.new_work_dir(spark, "test_marks_once"))
     once.append(rows)
     assert_same_rows(rows_of(store.table()), rows_of(once.table().select(*store.table().columns)))
+
+
+def test_interrupted_append_is_repeated_without_loss(spark, data_dir, monkeypatch):
+    folder = f"{data_dir}/sf0.001"
+    path = session.new_work_dir(spark, "test_interrupted")
+
+    def stop(*_):
+        raise OSError("stopped before the commit")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(VersionedTable, "commit", stop)
+        with pytest.raises(OSError):
+            jobs.watermark_append(spark, folder, path)
+    once = rows_of(jobs.watermark_append(spark, folder))
+    assert_same_rows(rows_of(jobs.watermark_append(spark, folder, path)), once)
+    # All of these payloads are below the marks now, so nothing is added.
+    assert_same_rows(rows_of(jobs.watermark_append(spark, folder, path)), once)
