@@ -104,6 +104,11 @@ def labelled_sample(docs: DataFrame, rows: int, buckets: int) -> tuple[np.ndarra
     return np.stack([np.frombuffer(x, np.float32) for x in got["shares"]]) if len(got) else np.zeros((0, buckets)), got["lang"].tolist()
 
 
+def _bounded(gradient: np.ndarray, most: float = 1.0) -> np.ndarray:
+    """Shorten long gradients: texts that repeat few words would make training diverge."""
+    return gradient * min(1.0, most / max(float(np.linalg.norm(gradient)), 1e-12))
+
+
 def train(shares: np.ndarray, labels: list[str], dimensions: int = 16, epochs: int = 40, seed: int = 7) -> LanguageModel | None:
     """Fit embeddings and softmax by gradient descent, then calibrate on rows held back."""
     languages = sorted(set(labels))
@@ -127,8 +132,8 @@ def train(shares: np.ndarray, labels: list[str], dimensions: int = 16, epochs: i
             error[np.arange(len(rows)), target[rows]] -= 1
             error /= len(rows)
             back = error @ layer.T
-            layer -= rate * (hidden.T @ error)
-            embedding -= rate * (x.T @ back)
+            layer -= rate * _bounded(hidden.T @ error)
+            embedding -= rate * _bounded(x.T @ back)
     weights = scale * embedding @ layer
     logits = shares[check] @ weights
     truth = np.arange(len(check)), target[check]

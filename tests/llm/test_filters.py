@@ -106,3 +106,14 @@ def test_urls_without_both_labels(spark):
     assert {r.verdict for r in judge_urls(pages, []).collect()} == {"allow"}
     assert {r.verdict for r in judge_urls(pages, [("block", "b/")]).collect()} == {"block"}
     assert judge_urls(pages.limit(0), [("block", "b/")]).count() == 0
+
+
+def test_language_training_stays_finite_on_texts_of_one_word():
+    # Made-up shares: every text repeats one of three words.
+    shares = np.zeros((300, 4096), dtype=np.float32)
+    labels = ["abc"[i % 3] for i in range(300)]
+    for i in range(300):
+        shares[i, i % 3] = 1
+    model = train(shares, labels)
+    assert np.isfinite(model.weights).all()
+    assert [model.languages[i] for i in (shares @ model.weights).argmax(axis=1)] == labels
