@@ -99,3 +99,9 @@ def member_names(body: Column) -> Column:
     schema = T.ArrayType(T.StructType([
         T.StructField("hourly", T.MapType(T.StringType(), T.StringType()))]))
     return F.element_at(F.from_json(_wrapped(body), schema, JSON_OPTIONS), 1)["hourly"]
+
+
+def utc_offset_seconds(body: Column) -> Column:
+    """The body's UTC offset: a JSON number of whole seconds, at most a day either way, else NULL."""
+    offset = F.from_json(body, "utc_offset_seconds double")["utc_offset_seconds"]
+    return F.when((F.abs(offset) <= 86400) & (offset == F.rint(offset)), offset.try_cast("long"))

@@ -9,6 +9,8 @@ every task before the shuffle.
 
 from __future__ import annotations
 
+from datetime import date, timedelta
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -154,3 +156,46 @@ def approx_daily_temperature_quantiles(current: DataFrame, accuracy: int = 10_00
         F.count(F.lit(1)).alias("readings"),
         F.percentile_approx("temperature_2m", 0.5, accuracy).alias("median_temp"),
         F.percentile_approx("temperature_2m", 0.95, accuracy).alias("p95_temp"))
+
+
+def period_comparison(current: DataFrame, start: date, end: date) -> DataFrame:
+    """Per location, the weather from ``start`` to ``end`` beside that of the equally long period before."""
+    first = start - (end - start + timedelta(days=1))
+    recent = F.col("date") >= F.lit(start)
+    rows = current.where(F.col("date").between(F.lit(first), F.lit(end))).select(
+        "city_name", recent.alias("_recent"), "is_severe_weather",
+        *[F.when(which, F.col(c)).alias(f"{prefix}{c}") for which, prefix in ((recent, ""), (~recent, "previous_"))
+          for c in ("temperature_2m", "precipitation")])
+    agg = rows.groupBy("city_name").agg(
+        F.count_if("_recent").alias("hours"), F.count_if(~F.col("_recent")).alias("previous_hours"),
+        *numbers.total_aggregates("temperature_2m", "t"), *numbers.total_aggregates("previous_temperature_2m", "pt"),
+        *numbers.total_aggregates("precipitation", "p"), *numbers.total_aggregates("previous_precipitation", "pp"),
+        F.count_if(F.col("_recent") & F.col("is_severe_weather")).alias("severe_weather_hours"),
+        F.count_if(~F.col("_recent") & F.col("is_severe_weather")).alias("previous_severe_weather_hours"))
+    rounded = _rounded(agg, {
+        "avg_temp_c": ("t", True, 1), "previous_avg_temp_c": ("pt", True, 1),
+        "total_precipitation_mm": ("p", False, 2), "previous_total_precipitation_mm": ("pp", False, 2)})
+    # The difference of the two means over their common denominator.
+    exact = F.when(F.col("_t_double").isNull() & F.col("_pt_double").isNull(), F.try_subtract(
+        F.try_multiply(F.col("_t_sum"), F.col("_pt_n")), F.try_multiply(F.col("_pt_sum"), F.col("_t_n"))))
+    mean, previous = (F.try_divide(F.coalesce(f"_{a}_double", F.col(f"_{a}_sum") / numbers.MICROS_PER_UNIT), F.col(f"_{a}_n"))
+                      for a in ("t", "pt"))
+    changed = numbers.with_rounded(rounded, "temp_change_c", exact, F.col("_t_n") * F.col("_pt_n"), 1)
+    return changed.withColumn("temp_change_c", F.coalesce("temp_change_c", F.round(mean - previous, 1))).select(
+        "city_name", "hours", "previous_hours", "avg_temp_c", "previous_avg_temp_c", "temp_change_c",
+        "total_precipitation_mm", "previous_total_precipitation_mm", "severe_weather_hours", "previous_severe_weather_hours")
+
+
+def severe_weather_by_utc_hour(current: DataFrame, offsets: DataFrame) -> DataFrame:
+    """Per UTC hour, the locations with readings and those with severe weather.
+
+    ``offsets`` holds each payload's utc_offset_seconds. Readings without one count
+    under a NULL hour. Locations are combined first, so no distinct set is gathered.
+    """
+    moment = F.col("timestamp") - F.make_dt_interval(secs=F.col("utc_offset_seconds"))
+    placed = current.join(offsets, "payload_id", "left").withColumn("utc_hour", F.date_trunc("hour", moment))
+    by_location = placed.groupBy("utc_hour", "city_name").agg(
+        F.max("is_severe_weather").alias("_severe"), F.max("precipitation").alias("_p"), F.max("wind_gusts_10m").alias("_g"))
+    return by_location.groupBy("utc_hour").agg(
+        F.count("*").alias("locations"), F.count_if("_severe").alias("severe_locations"),
+        F.max("_p").alias("max_precipitation_mm"), F.max("_g").alias("max_wind_gust_kmh"))

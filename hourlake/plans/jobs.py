@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import hashlib
 import logging
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from hourlake import schemas, session
 from hourlake.operators import decode as decode_ops
 from hourlake.operators import hourly as hourly_ops
-from hourlake.operators import monitoring, quality, reports, series
+from hourlake.operators import merge, monitoring, quality, reports, series
 from hourlake.plans import refresh as refresh_ops
 from hourlake.plans.context import WeatherRun
 from hourlake.plans.publish import VersionedTable
@@ -149,7 +149,7 @@ def range_violations(spark: SparkSession, folder: str) -> DataFrame:
 def date_partitioned_table(spark: SparkSession, folder: str) -> DataFrame:
     run = _run(spark, folder)
     path = session.new_work_dir(spark, "hourly_by_date")
-    write_by_date(run.hourly_table, path, mode="errorifexists")
+    write_by_date(run.hourly_table, path)
     stored = _read_back(spark, path)
     return stored.groupBy("date").agg(F.count(F.lit(1)).alias("row_count"))
 
@@ -189,6 +189,32 @@ def latest_readings(spark: SparkSession, folder: str, store_path: str | None = N
     return store.table()
 
 
+def reading_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Store every version of each location-hour's readings and return them."""
+    return session.materialize(merge.reading_history(_run(spark, folder).readings), "reading_history")
+
+
+def period_comparison(spark: SparkSession, folder: str, start_date: date | None = None,
+                      end_date: date | None = None, store_path: str | None = None) -> DataFrame:
+    """Compare a date range, by default the last seven days, with the period before it.
+
+    Answers from the current readings stored at ``store_path``; if nothing is stored
+    there, the folder's payloads are merged into it first.
+    """
+    store = CurrentReadingsStore(spark, store_path or session.new_work_dir(spark, "current_readings"))
+    if store.stored() is None:
+        store.upsert(_run(spark, folder).readings)
+    end_date = end_date or max(store.by_date.dates(), default=date.today())
+    return reports.period_comparison(store.table(), start_date or end_date - timedelta(days=6), end_date)
+
+
+def severe_weather_by_utc_hour(spark: SparkSession, folder: str) -> DataFrame:
+    run = _run(spark, folder)
+    offsets = decode_ops.accepted(run.decoded).select(
+        "payload_id", payload_json.utc_offset_seconds(F.col("body")).alias("utc_offset_seconds"))
+    return reports.severe_weather_by_utc_hour(run.current_flags, offsets)
+
+
 def daily_summary_latest(spark: SparkSession, folder: str) -> DataFrame:
     return reports.daily_summary(_run(spark, folder).current_flags)
 

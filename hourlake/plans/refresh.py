@@ -1,14 +1,16 @@
 """One scheduled refresh, end to end.
 
 Classify the run's payloads, quarantine the rejects, build the run's hourly
-table with the fixed schema, stop before publishing when it is empty or a
-required column holds a NULL, write a new version and publish it atomically,
-then read back the stored row count. A location whose fetch failed is simply
+table with the fixed schema and write it once as a new version. Publish that
+version atomically unless it is empty or a required column holds a NULL, then
+read back the stored row count. A location whose fetch failed is simply
 absent from the new table; the previous version stays readable on any failure.
 """
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -20,6 +22,11 @@ from hourlake.operators import decode as decode_ops
 from hourlake.operators import hourly as hourly_ops
 from hourlake.operators import quality
 from hourlake.plans.publish import VersionedTable
+from hourlake.sources import fetch
+
+log = logging.getLogger(__name__)
+
+PREVIEW_ROWS = 5
 
 REPORT_SCHEMA = T.StructType([
     T.StructField("run_id", T.LongType()),
@@ -34,7 +41,7 @@ REPORT_SCHEMA = T.StructType([
 
 @dataclass
 class RefreshReport:
-    run_id: int
+    run_id: int | None
     attempted: int
     succeeded: int
     failed: int
@@ -43,7 +50,7 @@ class RefreshReport:
     published: bool
 
 
-def refresh(decoded_run: DataFrame, locations: DataFrame, variables, run_id: int,
+def refresh(decoded_run: DataFrame, locations: DataFrame, variables, run_id: int | None,
             target: VersionedTable, quarantine_path: str, fetched_at) -> RefreshReport:
     """Run the refresh for the already-deduplicated, decoded payloads of one run."""
     spark = decoded_run.sparkSession
@@ -54,25 +61,20 @@ def refresh(decoded_run: DataFrame, locations: DataFrame, variables, run_id: int
 
     rows = hourly_ops.hourly_readings(decoded_run, locations, variables)
     rows = session.materialize(rows, "refresh_rows")
-    table = hourly_ops.hourly_table(rows, fetched_at)
-    rows_sent = table.count()
+    version = target.stage(hourly_ops.hourly_table(rows, fetched_at))
+    staged = spark.read.schema(schemas.HOURLY_TABLE).parquet(f"{target.root}/{version}")
+    log.info("first rows of the built table: %s", staged.limit(PREVIEW_ROWS).collect())
+    rows_sent = staged.count()
 
     published = False
     if rows_sent > 0:
-        check = quality.required_check(table)
         try:
-            quality.assert_required(check)
-        except quality.RequiredColumnError:
-            check_ok = False
+            quality.assert_required(quality.required_check(staged))
+        except quality.RequiredColumnError as error:
+            log.error("not published: %s", error)
         else:
-            check_ok = True
-        if check_ok:
-            version = target.stage(table)
-            staged = spark.read.schema(schemas.HOURLY_TABLE).parquet(f"{target.root}/{version}")
-            written = staged.count()
-            if written == rows_sent:
-                target.commit(version, written)
-                published = True
+            target.commit(version, rows_sent)
+            published = True
 
     current = target.read(schemas.HOURLY_TABLE)
     rows_stored = 0 if current is None else current.count()
@@ -82,3 +84,25 @@ def refresh(decoded_run: DataFrame, locations: DataFrame, variables, run_id: int
 
 def report_frame(spark, report: RefreshReport) -> DataFrame:
     return spark.createDataFrame([tuple(report.__dict__.values())], REPORT_SCHEMA)
+
+
+def fetch_and_publish(requests: DataFrame, locations: DataFrame, variables: Sequence[str],
+                      transport_factory: Callable[[float], fetch.Transport], target: VersionedTable,
+                      run_id: int | None = None, **fetch_options) -> DataFrame:
+    """Request every location, land the answers, and publish the table built from them.
+
+    Returns one row per request: its tries, the status of the answer that stands, and
+    its rows in the new table. A failed location only lacks rows; if no location gives
+    any, the previous table stays.
+    """
+    spark = requests.sparkSession
+    answers = fetch.fetch_payloads(requests, transport_factory, run_id=run_id, **fetch_options)
+    landed = fetch.land_fetch_results(answers, session.new_work_dir(spark, "fetched"))
+    decoded = session.materialize(decode_ops.decode(landed, variables), "fetched_payloads")
+    report = refresh(decoded, locations, variables, run_id, target, session.new_work_dir(spark, "quarantine"),
+                     hourly_ops.run_instant())
+    outcome = decoded.select("city_name", F.col("attempt").alias("attempts"), "status")
+    if not report.published:
+        return outcome.withColumn("rows_published", F.lit(0).cast("long"))
+    rows = target.read(schemas.HOURLY_TABLE).groupBy("city_name").agg(F.count("*").alias("rows_published"))
+    return outcome.join(rows, "city_name", "left").fillna(0, ["rows_published"])

@@ -1,18 +1,22 @@
 """Stored tables that later runs update: merged current readings and the
 per-location high-water marks of an append-only table.
 
-Both are Parquet folders in the shared work area. Current readings are
-partitioned by local date; an upsert rewrites only the date partitions its
-payloads touch (dynamic partition overwrite), recomputing daily deviations
-only for the touched location-days, and keeps each row's source order
-(requested_at, payload_id, position) so later fetches can be compared with the
-stored winner. New partition contents are checkpointed before the overwrite, so
-the write never reads the files it replaces.
+Both are Parquet folders in the shared work area, and no stored file is ever
+replaced in place. New contents go to a folder of their own and become visible
+with one commit, so a job that stops at any point leaves the table as it was.
+
+Current readings are partitioned by local date. An upsert writes only the dates
+its payloads touch, recomputes daily deviations only for the touched
+location-days, and keeps each row's source order (requested_at, payload_id,
+position) so later fetches can be compared with the stored winner.
 """
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hourlake import schemas, session
 from hourlake.operators import hourly as hourly_ops
@@ -22,18 +26,54 @@ from hourlake.plans.publish import VersionedTable
 _SOURCE = list(merge.SOURCE_ORDER)
 
 
-def write_by_date(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write partitioned by date, each task holding a contiguous range of
+def write_by_date(df: DataFrame, path: str) -> None:
+    """Write partitioned by date into a new folder, each task holding a contiguous range of
     (date, city_name, timestamp): a task writes files for few dates, and a busy date or
-    location-day is still split across tasks by the sampled range bounds.
-
-    Overwriting replaces only the date partitions present in ``df``.
-    """
+    location-day is still split across tasks by the sampled range bounds."""
     parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     order = [c for c in ("date", "city_name", "timestamp") if c in df.columns]
-    (df.repartitionByRange(parts, *order)
-     .write.mode(mode).option("partitionOverwriteMode", "dynamic")
-     .partitionBy("date").parquet(path))
+    df.repartitionByRange(parts, *order).write.partitionBy("date").parquet(path)
+
+
+class DatedTable:
+    """A table partitioned by date, of which whole dates are replaced in one commit.
+
+    Every replacement writes its dates into a version folder and lists, beside it,
+    which version holds each date of the table. Readers follow the newest list.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.versions = VersionedTable(spark, root)
+
+    def dates(self) -> dict[date, str]:
+        """Each stored date and the version that holds it."""
+        version = self.versions.current_version()
+        if version is None:
+            return {}
+        return {r["date"]: r["version"] for r in self.spark.read.parquet(self._list_path(version)).collect()}
+
+    def _list_path(self, version: str) -> str:
+        return f"{self.versions.root}/_dates/{version}"
+
+    def read(self) -> DataFrame | None:
+        """The stored rows, or None if there are none; filters on date prune the scan."""
+        folders = [f"{self.versions.root}/{version}/date={day}" for day, version in sorted(self.dates().items())]
+        if not folders:
+            return None
+        return self.spark.read.option("basePath", self.versions.root).parquet(*folders).drop("v")
+
+    def replace_dates(self, df: DataFrame) -> None:
+        """Store ``df`` as the whole content of the dates in it; other dates stay."""
+        version = self.versions.new_version()
+        path = f"{self.versions.root}/{version}"
+        write_by_date(df, path)
+        written = self.spark.read.schema(df.schema).parquet(path).groupBy("date").agg(F.count("*").alias("n")).collect()
+        if not written:
+            return
+        held = self.dates() | {r["date"]: version for r in written}
+        self.spark.createDataFrame(list(held.items()), "date date, version string").coalesce(1).write.parquet(self._list_path(version))
+        self.versions.commit(version, sum(r["n"] for r in written))
 
 
 class CurrentReadingsStore:
@@ -41,36 +81,28 @@ class CurrentReadingsStore:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.path = path.rstrip("/")
+        self.by_date = DatedTable(spark, path)
 
     def stored(self) -> DataFrame | None:
-        return session.table_or_none(self.spark, self.path)
+        return self.by_date.read()
 
     def upsert(self, rows: DataFrame) -> None:
         """Merge typed rows (with source order and received_at) into the store."""
         incoming = session.materialize(merge.newest_per_hour(rows), "incoming")
         stored = self.stored()
         touched_days = incoming.select("city_name", "date").distinct()
+        out_cols = [*schemas.HOURLY_TABLE_NAMES, *_SOURCE, "received_at"]
         if stored is None:
-            candidates = incoming
-            keep = None
+            fresh = merge.current_table(incoming).select(*out_cols)
         else:
-            dates = touched_days.select("date").distinct()
-            in_dates = stored.join(dates, "date", "left_semi")
-            old = in_dates.select(*incoming.columns)
-            candidates = merge.newest_per_hour(old.unionByName(incoming))
+            in_dates = stored.join(touched_days.select("date").distinct(), "date", "left_semi")
+            old = in_dates.join(touched_days, ["city_name", "date"], "left_semi").select(*incoming.columns)
             # Rows of touched dates whose location-day was not touched keep
             # their stored derived values.
             keep = in_dates.join(touched_days, ["city_name", "date"], "left_anti")
-        touched = candidates.join(touched_days, ["city_name", "date"], "left_semi")
-        fresh = merge.current_table(touched)
-        out_cols = [*schemas.HOURLY_TABLE_NAMES, *_SOURCE, "received_at"]
-        fresh = fresh.select(*out_cols)
-        if keep is not None:
+            fresh = merge.current_table(merge.newest_per_hour(old.unionByName(incoming))).select(*out_cols)
             fresh = fresh.unionByName(keep.select(*out_cols))
-        if stored is not None:
-            fresh = session.materialize(fresh, "upsert")
-        write_by_date(fresh, self.path)
+        self.by_date.replace_dates(fresh)
 
     def table(self) -> DataFrame:
         """The 19-column current table."""

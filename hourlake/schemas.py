@@ -97,6 +97,8 @@ DAILY_SUMMARY_NAMES = (
     "avg_humidity_pct", "total_precipitation_mm", "avg_wind_speed_kmh",
     "max_wind_gust_kmh", "severe_weather_hours", "avg_heat_index",
 )
+_SUMMARY_TYPES = {"city_name": T.StringType(), "date": T.DateType(), "severe_weather_hours": T.LongType()}
+DAILY_SUMMARY = T.StructType([T.StructField(n, _SUMMARY_TYPES.get(n, T.DoubleType())) for n in DAILY_SUMMARY_NAMES])
 
 EXTREME_NAMES = (
     "city_name", "timestamp", "temperature_2m", "apparent_temperature", "wind_gusts_10m",

@@ -4,7 +4,8 @@ Requests are spread over a bounded number of partitions and each partition
 fetches its requests with one reusable transport, so concurrency is
 ``partitions`` connections at most (the service has a daily call budget). The
 transport is injected: a callable ``(params) -> (http_status, body)`` that may
-raise ``TimeoutError`` or ``ConnectionError``. Each request is tried up to
+raise ``TimeoutError`` or ``ConnectionError``, and that gives up on a request
+after the timeout it was made with. Each request is tried up to
 1 + ``max_retries`` times; retried HTTP statuses back off exponentially.
 Results are landed as raw bodies with their transport status, never parsed
 here, so that a fetch is never repeated when later stages re-read it.
@@ -13,6 +14,7 @@ here, so that a fetch is never repeated when later stages re-read it.
 from __future__ import annotations
 
 import time
+import uuid
 from collections.abc import Callable, Iterator
 from datetime import datetime, timezone
 
@@ -20,7 +22,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hourlake import config
+from hourlake import config, schemas
 
 FETCH_RESULT_SCHEMA = (
     "city_name string, attempt int, requested_at timestamp, received_at timestamp, "
@@ -59,25 +61,28 @@ def fetch_one(params: dict, transport: Transport, max_retries: int = config.MAX_
                 "received_at": received, "status": status, "http_status": code, "body": body}
 
 
-def fetch_payloads(requests: DataFrame, transport_factory: Callable[[], Transport],
-                   partitions: int = 8, **policy) -> DataFrame:
+def fetch_payloads(requests: DataFrame, transport_factory: Callable[[float], Transport],
+                   partitions: int = 8, run_id: int | None = None,
+                   timeout: float = config.REQUEST_TIMEOUT_SECONDS, **policy) -> DataFrame:
     """Run every request through the transport, ``partitions`` at a time.
 
-    ``transport_factory`` is called once per partition on the executor, so a
-    connection is reused for all requests of that partition.
+    ``transport_factory`` takes the seconds after which a request times out. It is
+    called once per partition on the executor, so a connection is reused for all
+    requests of that partition. Returns payload rows, ready to be landed.
     """
     cols = requests.columns
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        transport = transport_factory()
+        transport = transport_factory(timeout)
         for batch in batches:
             rows = [fetch_one(dict(zip(cols, rec)), transport, **policy)
                     for rec in batch.itertuples(index=False, name=None)]
             yield pd.DataFrame(rows, columns=[c.split()[0] for c in FETCH_RESULT_SCHEMA.split(", ")])
 
-    spread = requests.repartition(partitions)
-    return spread.mapInPandas(run, FETCH_RESULT_SCHEMA).withColumn(
-        "landed_at", F.current_timestamp())
+    fetched = requests.repartition(partitions).mapInPandas(run, FETCH_RESULT_SCHEMA)
+    return fetched.select(
+        F.xxhash64(F.lit(uuid.uuid4().hex), "city_name").alias("payload_id"), F.lit(run_id).cast("long").alias("run_id"),
+        "*", F.current_timestamp().alias("landed_at")).select(*schemas.PAYLOADS.fieldNames())
 
 
 def land_fetch_results(results: DataFrame, path: str) -> DataFrame:
@@ -87,4 +92,4 @@ def land_fetch_results(results: DataFrame, path: str) -> DataFrame:
     the service again.
     """
     results.write.mode("errorifexists").parquet(path)
-    return results.sparkSession.read.parquet(path)
+    return results.sparkSession.read.schema(schemas.PAYLOADS).parquet(path)

@@ -19,7 +19,7 @@ from hourlake.operators import decode as decode_ops
 from hourlake.operators import hourly as hourly_ops
 from hourlake.operators import monitoring, reports
 from hourlake.plans.publish import VersionedTable
-from hourlake.plans.stores import CurrentReadingsStore, write_by_date
+from hourlake.plans.stores import CurrentReadingsStore, DatedTable
 from hourlake.sources.tables import Inputs, requested_variables
 from hourlake.streaming.payload_stream import (batch_folder_writer, payload_stream, read_batch_folders,
                                                run_until_caught_up, stream_dirs)
@@ -85,11 +85,9 @@ def start_latest_readings(stream: DataFrame, locations: DataFrame, variables: Se
 
 
 def start_daily_summary_latest(stream: DataFrame, locations: DataFrame, variables: Sequence[str],
-                               store: CurrentReadingsStore, summary_path: str, checkpoint: str) -> None:
+                               store: CurrentReadingsStore, summary: DatedTable, checkpoint: str) -> None:
     """Upsert the current readings, then recompute the summary of the
-    location-days the batch touched, rewriting only their date partitions."""
-    spark = stream.sparkSession
-
+    location-days the batch touched, rewriting only their dates."""
     def process(batch: DataFrame, batch_id: int) -> None:
         decoded = decode_ops.decode(batch, variables)
         rows = hourly_ops.hourly_readings(decoded, locations, variables)
@@ -100,12 +98,12 @@ def start_daily_summary_latest(stream: DataFrame, locations: DataFrame, variable
         touched = rows.select("city_name", "date").distinct()
         current = store.stored().join(touched, ["city_name", "date"], "left_semi")
         fresh = reports.daily_summary(hourly_ops.with_heat_and_severity(current))
-        old = session.table_or_none(spark, summary_path)
+        old = summary.read()
         if old is not None:
             keep = old.join(touched.select("date").distinct(), "date", "left_semi") \
                       .join(touched, ["city_name", "date"], "left_anti")
             fresh = fresh.unionByName(keep.select(*fresh.columns))
-        write_by_date(session.materialize(fresh, "stream_summary"), summary_path)
+        summary.replace_dates(fresh)
 
     run_until_caught_up(stream.writeStream.foreachBatch(process), checkpoint)
 
@@ -182,10 +180,13 @@ def stream_daily_summary_latest(spark: SparkSession, folder: str) -> DataFrame:
     inputs, variables = _setup(spark, folder)
     table, checkpoint = stream_dirs(spark, "stream_daily_latest")
     store = CurrentReadingsStore(spark, f"{table}/current")
-    summary = f"{table}/summary"
+    summary = DatedTable(spark, f"{table}/summary")
     start_daily_summary_latest(payload_stream(spark, _landing_glob(folder)), inputs.locations, variables,
                                store, summary, checkpoint)
-    return spark.read.parquet(summary).select(*schemas.DAILY_SUMMARY_NAMES).orderBy("city_name", "date")
+    stored = summary.read()
+    if stored is None:
+        return spark.createDataFrame([], schemas.DAILY_SUMMARY)
+    return stored.select(*schemas.DAILY_SUMMARY_NAMES).orderBy("city_name", "date")
 
 
 def stream_daily_summary_watermarked(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,6 +1,8 @@
+import json
 import math
 from collections import defaultdict
 from datetime import timedelta
+from fractions import Fraction
 
 import pytest
 from pyspark.sql import functions as F
@@ -223,3 +225,100 @@ def test_interrupted_append_is_repeated_without_loss(spark, data_dir, monkeypatc
     assert_same_rows(rows_of(jobs.watermark_append(spark, folder, path)), once)
     # All of these payloads are below the marks now, so nothing is added.
     assert_same_rows(rows_of(jobs.watermark_append(spark, folder, path)), once)
+
+
+def test_interrupted_upsert_leaves_the_table_as_it_was(spark, data_dir, monkeypatch):
+    run = WeatherRun(spark, f"{data_dir}/sf0.001")
+    half = F.pmod(F.xxhash64("payload_id"), F.lit(2)) == 0
+    store = CurrentReadingsStore(spark, session.new_work_dir(spark, "test_interrupted_upsert"))
+    store.upsert(run.readings.where(half))
+    before = rows_of(store.table())
+
+    def stop(*_):
+        raise OSError("stopped before the commit")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(VersionedTable, "commit", stop)
+        with pytest.raises(OSError):
+            store.upsert(run.readings.where(~half))
+    assert_same_rows(rows_of(store.table()), before)
+    store.upsert(run.readings.where(~half))
+    assert_same_rows(rows_of(store.table()), rows_of(jobs.latest_readings(spark, run.folder)))
+
+
+def test_reading_history(spark, case):
+    folder, m, current = case
+    measures = schemas.READING_COLUMNS
+    states = defaultdict(dict)
+    for r in sorted(m.readings(), key=lambda r: r["position"]):
+        states[(r["city_name"], r["timestamp"])][(r["requested_at"], r["payload_id"])] = tuple(r[c] for c in measures)
+    expected = []
+    for key, held in states.items():
+        versions = []
+        for (since, _), values in sorted(held.items()):
+            if not versions or versions[-1][1] != values:
+                versions.append((since, values))
+        ends = [since for since, _ in versions[1:]] + [None]
+        expected += [(*key, i + 1, since, end, *values) for i, ((since, values), end) in enumerate(zip(versions, ends))]
+    got = jobs.reading_history(spark, folder)
+    assert_same_rows(rows_of(got), expected)
+    latest = [(r["city_name"], r["timestamp"], *[r[c] for c in measures]) for r in current]
+    assert_same_rows(rows_of(got.where("valid_to is null"), ["city_name", "timestamp", *measures]), latest)
+
+
+@pytest.mark.parametrize("length", [None, 3, 40])
+def test_period_comparison(spark, case, length):
+    folder, m, current = case
+    end = max(r["date"] for r in current) - timedelta(days=0 if length is None else 2)
+    start = end - timedelta(days=(length or 7) - 1)
+    first = start - (end - start) - timedelta(days=1)
+    by_city = defaultdict(lambda: ([], []))
+    for r in current:
+        if first <= r["date"] <= end:
+            by_city[r["city_name"]][r["date"] < start].append(r)
+
+    def values(rows, name):
+        return [Fraction(r["_exact"][name]) for r in rows if r[name] is not None]
+
+    def rounded(value, digits):
+        return None if value is None else m._round_away(value, digits)
+
+    expected = []
+    for city, periods in by_city.items():
+        temps, rain = ([values(rows, c) for rows in periods] for c in ("temperature_2m", "precipitation"))
+        means = [sum(t) / len(t) if t else None for t in temps]
+        change = None if None in means else means[0] - means[1]
+        expected.append((city, *map(len, periods), *[rounded(x, 1) for x in (*means, change)],
+                         *[rounded(sum(p) if p else None, 2) for p in rain],
+                         *[sum(r["is_severe_weather"] for r in rows) for rows in periods]))
+    given = () if length is None else (start, end)
+    assert_same_rows(rows_of(jobs.period_comparison(spark, folder, *given)), expected)
+
+
+def test_period_comparison_reads_only_its_dates(spark, data_dir):
+    folder, path = f"{data_dir}/sf0.001", session.new_work_dir(spark, "test_periods")
+    jobs.latest_readings(spark, folder, path)
+    day = max(CurrentReadingsStore(spark, path).by_date.dates())
+    report = jobs.period_comparison(spark, "no such folder", day, day, path)
+    assert len(report.inputFiles()) > 0
+    plan = report._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(date" in plan
+    assert jobs.period_comparison(spark, folder, day, day - timedelta(days=3), path).count() == 0
+
+
+def test_severe_weather_by_utc_hour(spark, case):
+    folder, m, current = case
+    bodies = {p["payload_id"]: p["body"] for p in m.payloads}
+    groups = defaultdict(list)
+    for r in current:
+        offset = json.loads(bodies[r["payload_id"]]).get("utc_offset_seconds")
+        known = isinstance(offset, (int, float)) and not isinstance(offset, bool) and abs(offset) <= 86400 and offset == int(offset)
+        moment = r["timestamp"] - timedelta(seconds=int(offset)) if known else None
+        groups[moment and moment.replace(minute=0, second=0, microsecond=0)].append(r)
+
+    def largest(rows, name):
+        return max((r[name] for r in rows if r[name] is not None), default=None)
+
+    expected = [(hour, len({r["city_name"] for r in rows}), len({r["city_name"] for r in rows if r["is_severe_weather"]}),
+                 largest(rows, "precipitation"), largest(rows, "wind_gusts_10m")) for hour, rows in groups.items()]
+    assert_same_rows(rows_of(jobs.severe_weather_by_utc_hour(spark, folder)), expected)

@@ -34,7 +34,7 @@ def test_gives_up_after_retries():
 def test_distributed_fetch_isolates_failures(spark):
     requests = spark.createDataFrame([("A",), ("B",), ("C",)], "city_name string")
 
-    def factory():
+    def factory(timeout):
         def call(params):
             if params["city_name"] == "B":
                 raise ConnectionError()
