@@ -4,9 +4,9 @@ import zlib
 from collections import Counter
 
 import numpy as np
-import pyarrow as pa
+import pytest
 
-from hourlake.llm.text_model import END, START, build_model, held_out_scores, train_bytes
+from hourlake.llm.text_model import END, START, held_out_scores, log_chances, score_texts
 
 from corpus import SCHEMA, documents
 
@@ -29,31 +29,52 @@ def chance(counts, context, symbol, order):
     return p / (256 - len(excluded))
 
 
-def test_model_matches_a_walk_down_the_contexts(spark):
-    texts, order = ["abracadabra", "abracad", "été", "", None, "bra bra"], 3
+def count_contexts(texts, order):
     counts = {}
     for text in texts:
         data = bytes([START] * order) + (text or "").encode() + bytes([END])
         for i in range(order, len(data)):
             for j in range(order + 1):
                 counts.setdefault((j, data[i - j:i]), Counter())[data[i]] += 1
-    model = train_bytes(spark.createDataFrame([(t,) for t in texts], "text string"), order, contexts=1 << 20)
-    probes = ["abra", "zebra", "", "éa", "cab" * 50]
-    expected = []
+    return counts
+
+
+def expected_scores(texts, probes, order):
+    counts, out = count_contexts(texts, order), []
     for text in probes:
         data = bytes([START] * order) + text.encode() + bytes([END])
-        expected.append(sum(math.log10(chance(counts, data[:i], data[i], order)) for i in range(order, len(data))))
-    found = model.score(pa.record_batch([pa.array(probes)], ["text"]))
-    assert np.allclose(found, expected, rtol=1e-5)
+        out.append(sum(math.log10(chance(counts, data[:i], data[i], order)) for i in range(order, len(data))))
+    return out
+
+
+def scores(spark, texts, probes, order, **options):
+    training = spark.createDataFrame([(t,) for t in texts], "text string")
+    docs = spark.createDataFrame(list(enumerate(probes)), "doc_id long, text string")
+    return [r.score for r in sorted(score_texts(docs, training, order, **options).collect())]
+
+
+@pytest.mark.parametrize("order, shared_runs", [(3, 1 << 20), (5, 9), (2, 0)])
+def test_model_matches_a_walk_down_the_contexts(spark, order, shared_runs):
+    texts = ["abracadabra", "abracad", "été", "", None, "bra bra"]
+    probes = ["abra", "zebra", "", "éa", "cab" * 50]
+    found = scores(spark, texts, probes, order, shared_runs=shared_runs)
+    assert np.allclose(found, expected_scores(texts, probes, order), rtol=1e-5)
+
+
+def test_rare_contexts_count_in_a_large_corpus(spark):
+    # Made-up text: one rare word among 270,000 bytes of a common one.
+    texts, probes = ["common " * 1300] * 30 + ["quixotic"], ["quixotic", "common quixotic"]
+    assert np.allclose(scores(spark, texts, probes, 5), expected_scores(texts, probes, 5), rtol=1e-5)
 
 
-def test_chances_add_up_to_one(spark):
-    model = train_bytes(spark.createDataFrame([("abc abd",), ("bcd",)], "text string"), 2)
-    width = int(model.column.max()) + 1
-    table = 10.0 ** model.log_chance.reshape(-1, width)
-    unseen = 256 - len(set(b"abc abd") | {END})
-    seen = [c for b, c in enumerate(model.column) if b in b"abc d" or b == END]
-    assert np.allclose(table[:, sorted(set(seen))].sum(axis=1) + table[:, -1] * unseen, 1, atol=1e-4)
+def test_chances_add_up_to_one():
+    order, counts = 2, count_contexts(["abc abd", "bcd"], 2)
+    runs = sorted((int.from_bytes(context + bytes([b])), n) for (j, context), after in counts.items() if j == order for b, n in after.items())
+    below = sorted((int.from_bytes(context + bytes([b])), n) for (j, context), after in counts.items() if j == 1 for b, n in after.items())
+    for context in [c for j, c in counts if j == order] + [b"zz", b"zb"]:
+        wanted = np.array([int.from_bytes(context + bytes([b])) for b in range(256)])
+        found = log_chances(wanted, tuple(np.array(runs).T), tuple(np.array(below).T), order)
+        assert np.isclose((10.0 ** found).sum(), 1, atol=1e-4)
 
 
 def test_word_scores_match_their_formula(spark):
@@ -76,7 +97,5 @@ def test_word_scores_match_their_formula(spark):
         assert r.score < 0
 
 
-def test_no_training_rows():
-    none = np.zeros(0, np.int64)
-    model = build_model(none, none, none, none.astype(float), 2)
-    assert np.allclose(model.score(pa.record_batch([pa.array(["ab", None])], ["text"])), [-3 * math.log10(256), -math.log10(256)], rtol=1e-5)
+def test_no_training_rows(spark):
+    assert np.allclose(scores(spark, [], ["ab", None], 2), [-3 * math.log10(256), -math.log10(256)], rtol=1e-5)
