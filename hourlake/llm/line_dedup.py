@@ -1,113 +1,103 @@
-"""Removing multi-line chunks that occur earlier in the corpus.
-
-Lines are cut into chunks where a rolling hash over the last two line hashes says
-so. Boundaries depend on the lines alone, so a shared passage is cut alike wherever
-it starts. Chunks of at least two lines that occur more than once are grouped by
-their bytes, which confirms that equal hashes mean equal text. The first occurrence,
-by ``doc_id`` and place, stays; later ones are cut from their documents.
-
-Edge cases: blank lines belong to the line before them and never count as lines.
-Null and empty texts stay as they are; single-line chunks always stay. Rows with
-equal id and text are one document and treated alike. If texts differ under one id,
-or the id is null, chunks go by their place in any of them. Very long lines and texts
-count in full. Input columns named like a result are replaced.
+"""Removing passages of two or more lines that occur earlier in the corpus.
+
+Every pair of adjacent lines is compared with all others, wherever it stands. The first
+occurrence, by ``doc_id`` and place, stays; the lines of later ones are cut from their
+documents. So a shared passage goes whole, however short, and each line's first place in
+the corpus always stays. Two independent 64-bit hashes stand for a line's bytes.
+
+Edge cases: blank lines belong to the line before them (at the start, to the first line),
+never count as lines and make no difference between passages. Null and empty texts stay as
+they are; a single line shared without a neighbour always stays. Rows with equal id and text
+are one document and treated alike; texts that differ under one id, or without an id, are
+documents of their own. Very long lines and texts count in full. Input columns named like a
+result are replaced.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hourlake.llm.frames import add_columns, emit_rows, hide_columns, with_key
-from hourlake.llm.words import Words, mix, separators, signed, text_buffer
+from hourlake.llm.words import Words, separators, signed, text_buffer
 from hourlake.session import materialize
 
-CHUNK_LINES = 4  # mean length of a chunk
-_LINE, _STEP, _LENGTH = separators((0x0A, 0x0A)), np.uint64(0x9FB21C651E98DF25), np.uint64(0xD1B54A32D192ED03)
-
-
-class Chunks:
-    """Content-defined chunks of lines: first line, line after the last, document and hashes."""
-
-    def __init__(self, column: pa.Array):
-        data, offsets = text_buffer(column)
-        self.raw, self.offsets = data, offsets
-        self.lines = lines = Words(data, offsets, _LINE)
-        n = len(lines.hash)
-        rolling = lines.hash.copy()
-        rolling[1:] = mix(lines.hash[1:] * _STEP + lines.hash[:-1])
-        ends = rolling % np.uint64(CHUNK_LINES) == 0
-        ends[lines.first[1:][np.diff(lines.first) > 0] - 1] = True
-        self.last = np.flatnonzero(ends) + 1
-        self.first = np.concatenate([[0], self.last[:-1]]).astype(np.int64)[:len(self.last)]
-        self.document = lines.document_of(self.first)
-        place = np.arange(n) - np.repeat(self.first, self.last - self.first)
-        parts = mix(lines.hash + place.astype(np.uint64) * _LENGTH), mix(lines.hash * _STEP + place.astype(np.uint64))
-        self.hashes = [np.add.reduceat(p, self.first) if n else p for p in parts]
-        self.many = self.last - self.first > 1
-
-    def text(self, i: int) -> bytes:
-        return self.raw[self.lines.start[self.first[i]]:self.lines.end[self.last[i] - 1]].tobytes()
-
-
-def _rows(batch: pa.RecordBatch, with_text: bool) -> list[pa.Array]:
-    chunks = Chunks(batch.column("text"))
-    many = np.flatnonzero(chunks.many)
-    at = chunks.first - chunks.lines.first[chunks.document]
-    out = [pa.array(signed(h[many])) for h in chunks.hashes]
-    out += [batch.column("key").take(pa.array(chunks.document[many])), pa.array(at[many].astype(np.int32))]
-    return out + [pa.array([chunks.text(i) for i in many], pa.binary())] if with_text else out
-
-
-def repeated_chunks(docs: DataFrame) -> DataFrame:
-    """(key, starts): first lines of the chunks that occur earlier in the corpus."""
-    keyed = with_key(docs.select("doc_id", "text"), key="key").select("key", "text").where("text is not null")
-    columns = "one long, two long, key long, at int"
-    # Hashes first: only chunks whose hash repeats are compared byte by byte.
-    placed = materialize(emit_rows(keyed, lambda batch: _rows(batch, False), columns), "line-chunks")
-    place = F.struct("key", "at")
-    repeated = placed.groupBy("one", "two").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first <> last")
-    repeated = materialize(repeated.select("one", "two", "first"), "repeated-chunks")
-    texts = emit_rows(keyed, lambda batch: _rows(batch, True), columns + ", text binary").join(
-        repeated.select("one", "two").hint("merge"), ["one", "two"], "left_semi")
-    same = (texts.groupBy("one", "two", "text").agg(F.count("*").alias("n"))
-            .groupBy("one", "two").agg(F.count("*").alias("texts")).where("texts = 1").select("one", "two"))
-    later = placed.join(repeated.join(same, ["one", "two"]), ["one", "two"]).where(place != F.col("first"))
-    return later.groupBy("key").agg(F.collect_set("at").alias("starts"))
+_LINE = separators((0x0A, 0x0A))
+
+
+def _other_bytes() -> np.ndarray:
+    """Byte map that swaps all bytes but the line break, for a second hash of the same lines."""
+    table, rest = np.arange(256, dtype=np.uint8), np.delete(np.arange(256, dtype=np.uint8), 0x0A)
+    table[rest] = np.random.default_rng(20240301).permutation(rest)
+    return table
+
+
+def _pairs(batch: pa.RecordBatch) -> list[pa.Array]:
+    """Both hashes of every two adjacent lines, their document and the first one's place."""
+    data, offsets = text_buffer(batch.column("text"))
+    lines, other = Words(data, offsets, _LINE), Words(data, offsets, _LINE, _other_bytes())
+    inside = np.ones(max(0, len(lines.hash) - 1), dtype=bool)
+    edges = lines.first[1:-1]
+    inside[edges[(edges > 0) & (edges < len(lines.hash))] - 1] = False
+    at = np.flatnonzero(inside)
+    document = lines.document_of(at)
+    return [pa.array(signed(lines.windows(2)[at])), pa.array(signed(other.windows(2, 1)[at])),
+            *(batch.column(c).take(pa.array(document)) for c in ("key", "digest")), pa.array((at - lines.first[document]).astype(np.int32))]
+
+
+def _with_document(docs: DataFrame, key: str, digest: str) -> DataFrame:
+    return with_key(docs, key=key).withColumn(digest, F.xxhash64("text"))
+
+
+def repeated_pairs(docs: DataFrame) -> DataFrame:
+    """(key, digest, starts): first lines of the pairs that occur earlier in the corpus."""
+    keyed = _with_document(docs.select("doc_id", "text"), "key", "digest").select("key", "digest", "text").where("text is not null")
+    placed = materialize(emit_rows(keyed, _pairs, "one long, two long, key long, digest long, at int"), "line-pairs")
+    pair, place = ["one", "two"], F.struct("key", "digest", "at")
+    several = placed.groupBy(*pair).count().where("count > 1").select(*pair)
+    again = materialize(placed.join(several, pair, "left_semi"), "repeated-pairs")
+    first = again.groupBy(*pair).agg(F.min(place).alias("first"))
+    later = again.join(first, pair).where(place != F.col("first"))
+    return later.groupBy("key", "digest").agg(F.collect_set("at").alias("starts"))
 
 
 def dedupe_lines(docs: DataFrame) -> DataFrame:
-    """Documents with n_lines, n_removed (lines) and kept_text, the text without repeated chunks."""
-    starts = materialize(repeated_chunks(docs), "repeated-lines")
-    joined = with_key(docs, key="_key").join(starts.toDF("_starts_key", "_starts").hint("merge"), F.col("_key") == F.col("_starts_key"), "left")
+    """Documents with n_lines, n_removed (lines) and kept_text, the text without repeated passages."""
+    starts = materialize(repeated_pairs(docs), "repeated-lines").toDF("_starts_key", "_starts_digest", "_starts")
+    joined = _with_document(docs, "_key", "_digest").join(
+        starts.hint("merge"), (F.col("_key") == F.col("_starts_key")) & (F.col("_digest") == F.col("_starts_digest")), "left")
 
     def keep(batch: pa.RecordBatch) -> list[pa.Array]:
-        chunks, text = Chunks(batch.column("text")), batch.column("text")
-        n_lines, removed, kept = np.diff(chunks.lines.first), np.zeros(batch.num_rows, np.int64), []
-        bounds = np.searchsorted(chunks.document, np.arange(batch.num_rows + 1))
-        for i, starts in enumerate(batch.column("_starts").to_pylist()):
-            low, high = int(chunks.offsets[i]), int(chunks.offsets[i + 1])
-            if not starts:
-                kept.append(chunks.raw[low:high].tobytes() if text[i].is_valid else None)
-                continue
-            own, parts, gone = np.arange(bounds[i], bounds[i + 1]), [], set(starts)
-            for c in own.tolist():
-                # A chunk's text runs to the next chunk, with the line breaks after it.
-                stop = int(chunks.lines.start[chunks.first[c + 1]]) if c + 1 < bounds[i + 1] else high
-                if chunks.many[c] and int(chunks.first[c] - chunks.lines.first[i]) in gone:
-                    removed[i] += int(chunks.last[c] - chunks.first[c])
-                else:
-                    parts.append(chunks.raw[int(chunks.lines.start[chunks.first[c]]):stop].tobytes())
-            kept.append(b"".join(parts))
-        return [pa.array(n_lines, pa.int64()), pa.array(removed), pa.array(kept, pa.binary()).view(pa.string())]
-
-    return add_columns(joined, keep, "n_lines long, n_removed long, kept_text string").drop("_key", "_starts_key", "_starts")
+        data, offsets = text_buffer(batch.column("text"))
+        lines, found = Words(data, offsets, _LINE, hashed=False), batch.column("_starts")
+        row = np.repeat(np.arange(batch.num_rows), pc.fill_null(pc.list_value_length(found), 0).to_numpy())
+        at = lines.first[row] + found.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
+        gone = np.zeros(len(lines.start), dtype=bool)
+        gone[at] = gone[at + 1] = True
+        # A line runs to the next one, with the line breaks after it.
+        begins, stops = lines.start.copy(), np.append(lines.start[1:], len(data))[:len(lines.start)]
+        some = np.diff(lines.first) > 0
+        begins[lines.first[:-1][some]] = offsets[:-1][some]
+        stops[lines.first[1:][some] - 1] = offsets[1:][some]
+        edges = np.zeros(len(data) + 1, dtype=np.int8)
+        edges[begins[gone]] += 1
+        edges[stops[gone]] -= 1
+        stays = np.cumsum(edges[:-1], dtype=np.int8) == 0
+        kept_offsets = np.concatenate([[0], np.cumsum(stays)])[offsets].astype(np.int32)
+        kept = pa.StringArray.from_buffers(batch.num_rows, pa.py_buffer(kept_offsets), pa.py_buffer(data[stays]))
+        removed = np.diff(np.concatenate([[0], np.cumsum(gone)])[lines.first])
+        return [pa.array(np.diff(lines.first), pa.int64()), pa.array(removed, pa.int64()),
+                pc.if_else(batch.column("text").is_valid(), kept, pa.scalar(None, pa.string()))]
+
+    return add_columns(joined, keep, "n_lines long, n_removed long, kept_text string").drop(
+        "_key", "_digest", "_starts_key", "_starts_digest", "_starts")
 
 
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:
-    """Documents without repeated chunks, columns unchanged; those that lose every line go."""
+    """Documents without repeated passages, columns unchanged; those that lose every line go."""
     hidden, restore = hide_columns(docs, ["doc_id", "text"])
     kept = dedupe_lines(hidden).where("n_removed = 0 or n_removed < n_lines")
     return restore(kept.drop("text").withColumnRenamed("kept_text", "text"))

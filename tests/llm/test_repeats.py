@@ -60,6 +60,14 @@ def test_repeated_line_chunks_go_after_their_first_place(spark):
         assert [x for x in lines if x not in passage] == [x for x in kept if x not in passage]
 
 
+def test_blank_lines_make_no_difference_between_passages(spark):
+    # Made-up passage; one copy has extra line breaks.
+    passage = [f"made-up line {i}" for i in range(9)]
+    rows = [(i, "\n".join(passage)) for i in range(4)] + [(4, "\n\n" + "\n\n\n".join(passage) + "\nown end")]
+    found = {r.doc_id: (r.n_removed, r.kept_text) for r in dedupe_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {0: (0, rows[0][1]), 1: (9, ""), 2: (9, ""), 3: (9, ""), 4: (9, "own end")}
+
+
 def test_whole_copies_go_and_columns_stay(spark):
     text = "\n".join(f"made-up line {i}" for i in range(40))
     rows = [(1, text, 5), (2, text, 6), (3, "one line", None), (3, "one line", None)]
