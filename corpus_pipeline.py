@@ -22,7 +22,7 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut multi-line chunks that an earlier document holds; documents that lose every line go."""
+    """Cut passages of two or more lines that occur earlier; documents that lose every line go."""
     return line_dedup.drop_repeated_lines(docs)
 
 

@@ -26,7 +26,7 @@ def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def remove_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Cut multi-line chunks that occur earlier in the corpus."""
+    """Cut passages of two or more lines that occur earlier in the corpus."""
     found = line_dedup.dedupe_lines(_table(spark, folder, "documents").select("doc_id", "text"))
     return found.select("doc_id", "n_lines", "n_removed", "kept_text")
 

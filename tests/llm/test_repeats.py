@@ -68,6 +68,16 @@ def test_blank_lines_make_no_difference_between_passages(spark):
     assert found == {0: (0, rows[0][1]), 1: (9, ""), 2: (9, ""), 3: (9, ""), 4: (9, "own end")}
 
 
+@pytest.mark.parametrize("length", [2, 3, 5, 8])
+def test_short_shared_passages_go_whole(spark, length):
+    # Made-up lines; each passage stands in two documents amid other lines.
+    passages = [[f"shared {p} {i}" for i in range(length)] for p in range(20)]
+    rows = [(i, "\n".join([f"before {i}"] * (i % 2) + passages[i % 20] + [f"after {i}"])) for i in range(40)]
+    found = {r.doc_id: r for r in dedupe_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert [found[i].n_removed for i in range(40)] == [0] * 20 + [length] * 20
+    assert all(found[i].kept_text == "\n".join([f"before {i}"] * (i % 2) + [f"after {i}"]) for i in range(20, 40))
+
+
 def test_whole_copies_go_and_columns_stay(spark):
     text = "\n".join(f"made-up line {i}" for i in range(40))
     rows = [(1, text, 5), (2, text, 6), (3, "one line", None), (3, "one line", None)]
