@@ -5,8 +5,13 @@ of its words, hashed into a fixed number of buckets. Each bucket has an
 embedding; the average of a text's embeddings goes through a linear softmax.
 The model is trained by stochastic gradient descent on a sample of labelled rows
 of bounded size, spread evenly over the languages. Part of that sample fits the
-temperature that calibrates the scores, and the score below which a prediction
-is rejected. Tasks score whole texts in place; nothing is shuffled.
+temperature that calibrates the scores. Tasks score whole texts in place; nothing
+is shuffled.
+
+The softmax only tells the learned languages apart: it can be sure of a text in none
+of them. So a text is rejected by how common its subwords are in the learned language
+it resembles most. Rows held back set the limit, each also rated as if its own language
+had never been learned. At most 1 % of the rows predicted right may fall below it.
 
 Edge cases: a text that is null or has no letter gets language "und", score 0
 and is rejected. Without labelled rows every text does. Very long texts count in
@@ -29,6 +34,7 @@ from hourlake.llm.words import text_buffer
 
 UNKNOWN = "und"
 RESULTS = "lang_pred string, score double, rejected boolean"
+LOST = 0.01  # share of right predictions that may be rejected
 _FACTORS = np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D, 0x27D4EB2F], dtype=np.uint32)
 
 
@@ -72,7 +78,8 @@ class LanguageModel:
     languages: list[str]
     weights: np.ndarray  # per bucket and language: embedding times softmax layer
     temperature: float
-    reject_below: float
+    familiar: np.ndarray  # per bucket and language: log2 of how much more common it is than by chance
+    reject_below: float  # least familiarity of a text
 
     def scores(self, mean: np.ndarray) -> np.ndarray:
         return _softmax(mean / self.temperature)
@@ -109,6 +116,23 @@ def _bounded(gradient: np.ndarray, most: float = 1.0) -> np.ndarray:
     return gradient * min(1.0, most / max(float(np.linalg.norm(gradient)), 1e-12))
 
 
+def familiarity(shares: np.ndarray, target: np.ndarray, languages: int) -> np.ndarray:
+    """log2 of each bucket's share in each language over an even share; a tenth of it is spread evenly."""
+    means = np.stack([shares[target == i].mean(axis=0) if (target == i).any() else np.zeros(shares.shape[1]) for i in range(languages)], axis=1)
+    return np.log2(0.9 * means * shares.shape[1] + 0.1)
+
+
+def least_familiarity(rated: np.ndarray, target: np.ndarray, right: np.ndarray) -> float:
+    """Limit between rows of learned languages and the same rows without their own language."""
+    if not right.any():
+        return -np.inf
+    known = float(np.quantile(rated.max(axis=1)[right], LOST, method="lower"))
+    others = np.where(np.arange(rated.shape[1]) == target[:, None], -np.inf, rated).max(axis=1)
+    # An even mix of subwords, which has no language, rates 0 at most.
+    unknown = max(0.0, float(others.max()))
+    return known if unknown >= known else (known + unknown) / 2
+
+
 def train(shares: np.ndarray, labels: list[str], dimensions: int = 16, epochs: int = 40, seed: int = 7) -> LanguageModel | None:
     """Fit embeddings and softmax by gradient descent, then calibrate on rows held back."""
     languages = sorted(set(labels))
@@ -139,12 +163,9 @@ def train(shares: np.ndarray, labels: list[str], dimensions: int = 16, epochs: i
     truth = np.arange(len(check)), target[check]
     loss = {t: -np.log(_softmax(logits / t)[truth] + 1e-12).mean() for t in np.geomspace(0.25, 16, 25)}
     temperature = min(loss, key=loss.get)
-    scores = _softmax(logits / temperature)
-    right = scores.max(axis=1)[scores.argmax(axis=1) == target[check]]
-    # Reject only what scores lower than nearly all right predictions did.
-    floor = 1 / len(languages)
-    reject = floor + 0.5 * max(0.0, min(0.5, float(right.min())) - floor) if len(right) else 0.0
-    return LanguageModel(languages, weights.astype(np.float32), float(temperature), reject)
+    familiar = familiarity(shares[fit], target[fit], len(languages))
+    reject = least_familiarity(shares[check] @ familiar, target[check], logits.argmax(axis=1) == target[check])
+    return LanguageModel(languages, weights.astype(np.float32), float(temperature), familiar.astype(np.float32), reject)
 
 
 def identify(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
@@ -160,10 +181,11 @@ def identify(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
             low = lettered
         else:
             bucket, owner, total = _subwords(batch, len(model.weights))
-            mean = np.stack([np.bincount(owner, weights=column[bucket], minlength=len(total)) for column in model.weights.T], axis=1)
-            chances = model.scores(mean / np.maximum(total, 1)[:, None])
+            mean, familiar = (np.stack([np.bincount(owner, weights=column[bucket], minlength=len(total)) for column in table.T], axis=1)
+                              / np.maximum(total, 1)[:, None] for table in (model.weights, model.familiar))
+            chances = model.scores(mean)
             best, score, names = chances.argmax(axis=1), chances.max(axis=1), model.languages
-            low = score < model.reject_below
+            low = familiar.max(axis=1) < model.reject_below
         found = [names[b] if known else UNKNOWN for b, known in zip(best, lettered)]
         return [pa.array(found, pa.string()), pa.array(np.where(lettered, score, 0.0)), pa.array(low | ~lettered)]
 

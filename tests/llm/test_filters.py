@@ -79,6 +79,20 @@ def test_language_of_held_out_texts(spark):
     assert kept >= {i for i, text, _ in rows[120:] if len(text.split()) > 5} and not kept & {900, 901, 902}
 
 
+@pytest.mark.parametrize("learned", [["aa"], ["aa", "bb"], ["aa", "bb", "cc"]])
+def test_rejects_languages_never_learned(spark, learned):
+    rng = random.Random(6)
+    kinds = {"aa": ["ka", "to", "mi", "ra"], "bb": ["sch", "ung", "ei", "ch"], "cc": ["ão", "que", "ça", "em"]}
+    rows = [(i, made_up_language(rng, kinds[lang], rng.randrange(20, 60)), lang) for i, lang in enumerate(learned * 60)]
+    model = train_on(spark.createDataFrame(rows, "doc_id long, text string, lang string"), buckets=512)
+    other = [(1000 + i, made_up_language(rng, ["zul", "ngo", "kwe", "dli"], 40)) for i in range(30)]
+    noise = [(2000 + i, made_up_language(rng, "abcdefghijklmnopqrstuvwxyz", 90)) for i in range(30)]
+    docs = spark.createDataFrame([r[:2] for r in rows] + other + noise, "doc_id long, text string")
+    rejected = {r.doc_id for r in identify(docs, model).collect() if r.rejected}
+    assert rejected >= {i for i, _ in other + noise}
+    assert len(rejected) - 60 <= 0.02 * len(rows)
+
+
 def test_no_labelled_language(spark):
     docs = spark.createDataFrame([(1, "some text", None)], SCHEMA.rsplit(", source", 1)[0])
     assert train_on(docs) is None and train(np.zeros((0, 8)), []) is None
