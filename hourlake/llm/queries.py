@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourlake.llm import (decontaminate, jaccard_join, language_id, line_dedup, source_mix, substring_dedup, text_model,
-                          url_filter, vector_search, warc)
+                          token_alignment, url_filter, vector_search, warc)
 
 URL_RULES = [("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org/en/1"), ("allow", "com/fr/"), ("block", "com/de/")]
 
@@ -69,3 +71,10 @@ def find_benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The five best matches by inner product for every fiftieth embedding, among all others."""
     return vector_search.nearest(_table(spark, folder, "embeddings"), every=50, k=5, scale=256)
+
+
+def align_document_tokens(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Align the tokens of a byte-level and a piece tokenizer from the folder ``tokenizers``, by default $TOKENIZER_DIR."""
+    tokenizers = tokenizers or os.environ["TOKENIZER_DIR"]
+    return token_alignment.align_tokens(_table(spark, folder, "documents"), f"{tokenizers}/byte_bpe_50k.tiktoken",
+                                        f"{tokenizers}/piece_bpe_32k.model")
