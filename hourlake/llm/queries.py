@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourlake.llm import (decontaminate, jaccard_join, language_id, line_dedup, source_mix, substring_dedup, text_model,
-                          token_alignment, url_filter, vector_search, warc)
+from hourlake.llm import (decontaminate, jaccard_join, language_id, lexical_search, line_dedup, source_mix, substring_dedup,
+                          text_model, token_alignment, url_filter, vector_search, vector_tree, warc)
 
 URL_RULES = [("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org/en/1"), ("allow", "com/fr/"), ("block", "com/de/")]
 
@@ -73,6 +73,16 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     return vector_search.nearest(_table(spark, folder, "embeddings"), every=50, k=5, scale=256)
 
 
+def nearest_vectors_by_tree(spark: SparkSession, folder: str) -> DataFrame:
+    """About the 20 nearest by inner product for every twentieth embedding, among all others."""
+    return vector_tree.nearest(_table(spark, folder, "embeddings"), every=20, k=20)
+
+
+def best_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best."""
+    return lexical_search.search(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"), k=20)
+
+
 def align_document_tokens(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
     """Align the tokens of a byte-level and a piece tokenizer from the folder ``tokenizers``, by default $TOKENIZER_DIR."""
     tokenizers = tokenizers or os.environ["TOKENIZER_DIR"]
