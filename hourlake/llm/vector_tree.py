@@ -4,7 +4,7 @@ A tree of clusters is trained on a sample of at most ``TRAIN_ROWS`` vectors; the
 vector goes to its leaf. A query walks the tree best bin first: a priority queue holds the
 clusters seen so far, the one whose centre has the largest inner product with the query is
 opened next, and opened leaves are searched in full. How many leaves a query opens is
-calibrated: a sample of ``CALIBRATION_ROWS`` queries is answered exactly over all vectors,
+calibrated: a sample of about ``CALIBRATION_ROWS`` queries is answered exactly over all vectors,
 and the visits widen until the leaves hold ``recall`` of their true neighbours.
 
 Leaves lie in tree order on a line of all rows that is cut into shards of equal size. Small
@@ -33,7 +33,7 @@ from hourlake.session import configure, materialize
 TRAIN_ROWS = 40_000
 CALIBRATION_ROWS = 200
 LEAF_ROWS = 256
-SHARD_ROWS = 8192
+SHARD_ROWS = 4096
 _BRANCHES = 8
 _TRAINED_PER_LEAF = 12
 
@@ -133,9 +133,9 @@ def _sample(rows: DataFrame, n: int, total: int, seed: str) -> pa.Table:
     return rows.where(F.pmod(F.xxhash64("vec_id", F.lit(seed)), F.lit(1 << 30)) < share).limit(2 * n).toArrow().sort_by("vec_id")
 
 
-def calibrated_visits(rows: DataFrame, total: int, width: int, tree: Tree, k: int, recall: float) -> int:
+def calibrated_visits(rows: DataFrame, queries: DataFrame, width: int, tree: Tree, k: int, recall: float) -> int:
     """Leaves that a query must open so that they hold ``recall`` of its true neighbours, on average."""
-    asked = _sample(rows, CALIBRATION_ROWS, total, "calibrate")
+    asked = _sample(queries, CALIBRATION_ROWS, queries.count(), "calibrate")
     ids, queries = asked.column("vec_id").to_numpy(), _matrix(asked.column("v"), width)
 
     def exact(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -157,14 +157,14 @@ def calibrated_visits(rows: DataFrame, total: int, width: int, tree: Tree, k: in
     return int(needed[min(len(needed) - 1, int(np.ceil(recall * len(needed))))]) if len(needed) else 1
 
 
-def nearest(vectors: DataFrame, every: int = 20, k: int = 20, recall: float = 0.97) -> DataFrame:
+def nearest(vectors: DataFrame, every: int = 20, k: int = 20, recall: float = 0.94) -> DataFrame:
     """(query_id, rank, vec_id, score): the k nearest found of all other rows for each id divisible by ``every``."""
     configure(vectors.sparkSession)
     rows = materialize(usable_vectors(vectors), "vectors")
     total, width = rows.agg(F.count("*"), F.coalesce(F.max(F.size("v")), F.lit(1))).first()
     trained = _matrix(_sample(rows, TRAIN_ROWS, total, "train").column("v"), width)
     tree = Tree(trained, min(-(-total // LEAF_ROWS), max(1, len(trained) // _TRAINED_PER_LEAF)))
-    visits = calibrated_visits(rows, total, width, tree, k, recall)
+    visits = calibrated_visits(rows, rows.where(F.col("vec_id") % every == 0), width, tree, k, recall)
 
     def to_leaf(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
