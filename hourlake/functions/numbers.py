@@ -9,8 +9,9 @@ result is the decimal the rules ask for, independent of partitioning or the
 order in which partial aggregates are merged.
 
 A reading with more places, or too large for that, can't be counted in
-millionths. A group that holds one is computed in doubles instead, so no value
-is dropped and none stops a job.
+millionths. Such readings are added up as decimals with twelve places beside the
+integer sum, so the group stays exact. Only a group with a reading that doesn't fit
+there either is computed in doubles, so no value is dropped and none stops a job.
 
 The rounding helpers take column names: their inputs are referenced several
 times, so callers first bind numerator and denominator to columns of their
@@ -19,6 +20,8 @@ own and each is computed once per row.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,6 +29,11 @@ MICROS_PER_UNIT = 1_000_000
 _MICRO_DIGITS = 6
 EXACT_BELOW = 1e6
 
+# Readings beyond millionths, and totals that hold any. A total times a count of up to
+# ten digits still fits in a decimal.
+_WIDE = "decimal(24,12)"
+_WIDE_TOTAL = "decimal(26,12)"
+
 
 def micros(value: Column) -> Column:
     """A reading as an integer number of millionths; NULL stays NULL."""
@@ -37,13 +45,42 @@ def is_exact(value: Column) -> Column:
     return (F.abs(value) < F.lit(EXACT_BELOW)) & (F.rint(value * F.lit(float(MICROS_PER_UNIT))) / F.lit(float(MICROS_PER_UNIT)) == value)
 
 
+def as_decimal(value: Column) -> Column:
+    """The reading as a decimal, as it was written; NULL if that doesn't fit."""
+    wide = value.try_cast(_WIDE)
+    return F.when(wide.cast("double") == value, wide)
+
+
 def total_aggregates(name: str, alias: str) -> list[Column]:
-    """Sum in millionths, count, and the sum in doubles if the exact one can't be used."""
+    """Sum in millionths, count, the sum of finer and larger readings as decimals, and the
+    sum in doubles if those can't be used."""
     value = F.col(name)
-    exact = F.try_sum(F.when(is_exact(value), micros(value)))
-    inexact = F.bool_or(~is_exact(value)) | (exact.isNull() & (F.count(value) > 0))
-    return [exact.alias(f"_{alias}_sum"), F.count(value).alias(f"_{alias}_n"),
-            F.when(inexact, F.sum(value)).alias(f"_{alias}_double")]
+    exact = is_exact(value)
+    total = F.try_sum(F.when(exact, micros(value)))
+    other = F.when(~exact, as_decimal(value))
+    lost = F.count_if(~exact & as_decimal(value).isNull()) > 0
+    return [total.alias(f"_{alias}_sum"), F.count(value).alias(f"_{alias}_n"), F.try_sum(other).alias(f"_{alias}_wide"),
+            F.when(lost | (total.isNull() & (F.count_if(exact) > 0)), F.sum(value)).alias(f"_{alias}_double")]
+
+
+def plain_total(alias: str) -> Column:
+    """A group's total in millionths as a decimal."""
+    return (F.col(f"_{alias}_sum").cast("decimal(19,0)") * F.lit(Decimal("0.000001"))).try_cast(_WIDE_TOTAL)
+
+
+def wide_total(alias: str) -> Column:
+    """A group's exact total as a decimal, if it holds readings beyond millionths."""
+    return (F.col(f"_{alias}_wide") + F.coalesce(plain_total(alias), F.lit(Decimal(0)))).try_cast(_WIDE_TOTAL)
+
+
+def rounded_wide(num: Column, den: Column, digits: int, half_even: bool = False) -> Column:
+    """`num` / `den` for a decimal and a count above 0, rounded once: ties go away from zero, or to even."""
+    unit = den.cast("decimal(20,0)") * F.lit(Decimal(1).scaleb(-digits))
+    q = F.call_function("div", F.abs(num), unit)
+    rest = F.abs(num) % unit
+    above, tie = rest > unit - rest, rest == unit - rest
+    up = above | (tie & (F.pmod(q, F.lit(2)) == 1)) if half_even else above | tie
+    return F.when(den > 0, F.signum(num.cast("double")) * (q + F.when(up, 1).otherwise(0)) / F.lit(float(10 ** digits)) + F.lit(0.0))
 
 
 def _scale(digits: int) -> int:
@@ -98,16 +135,17 @@ def with_rounded(df: DataFrame, out: str, num: Column, den_count: Column, digits
     return with_rounded_many(df, [(out, num, den_count, digits)], half_even)
 
 
-def with_deviation(df: DataFrame, out: str, value: Column, total_micros: Column, count: Column,
-                   total_double: Column, digits: int = 2) -> DataFrame:
-    """Add ``out`` = value - total/count, exactly, rounded half to even.
+def with_deviation(df: DataFrame, out: str, name: str, alias: str, digits: int = 2) -> DataFrame:
+    """Add ``out``: the reading ``name`` minus the mean of its group, rounded half to even.
 
-    (value * n - total) / n is computed in integer millionths; NULL when the
-    value is NULL or the group holds no value. Where ``total_double`` is not
-    NULL the group has no exact total and doubles are used.
+    The group's total_aggregates are columns of ``df``. (value * n - total) / n is rounded once,
+    in integer millionths or decimals; NULL when the value is NULL.
     """
-    usable = value.isNotNull() & total_double.isNull()
-    num = F.when(usable, F.try_subtract(F.try_multiply(micros(value), count.cast("long")), total_micros))
-    rounded = with_rounded(df, out, num, count, digits, half_even=True)
-    rough = F.rint((value - total_double / count) * F.lit(float(10 ** digits))) / F.lit(float(10 ** digits))
-    return rounded.withColumn(out, F.coalesce(F.col(out), F.when(total_double.isNotNull(), rough)) + F.lit(0.0))
+    value, n, double = F.col(name), F.col(f"_{alias}_n"), F.col(f"_{alias}_double")
+    num = F.when(double.isNull() & F.col(f"_{alias}_wide").isNull(),
+                 F.try_subtract(F.try_multiply(micros(value), n), F.col(f"_{alias}_sum")))
+    rounded = with_rounded(df, out, num, n, digits, half_even=True)
+    wide = rounded_wide(as_decimal(value) * n.cast("decimal(10,0)") - wide_total(alias), n, digits, half_even=True)
+    total = F.coalesce(double, F.col(f"_{alias}_sum") / F.lit(float(MICROS_PER_UNIT)))
+    rough = F.rint((value - total / n) * F.lit(float(10 ** digits))) / F.lit(float(10 ** digits))
+    return rounded.withColumn(out, F.coalesce(F.col(out), F.when(double.isNull(), wide), rough) + F.lit(0.0))

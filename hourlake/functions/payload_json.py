@@ -23,9 +23,10 @@ JSON_OPTIONS = {
     "allowNonNumericNumbers": "true",
 }
 
-# Non-finite number tokens come back from the parser quoted; these map them
-# back to the token text as written.
-_QUOTED_NON_FINITE = {'"NaN"': "NaN", '"Infinity"': "Infinity", '"-Infinity"': "-Infinity"}
+# A JSON string, or a number token outside strings.
+_STRING_OR_NUMBER = r'("(?:[^"\\]|\\.)*+")|(-?(?:[0-9][0-9.eE+\-]*|Infinity|NaN))'
+# No accepted body holds this character unescaped.
+_MARK = "\u0001"
 
 
 # Marks the end of a body; random, so that no body can hold it.
@@ -41,6 +42,7 @@ def hourly_struct(variables: Sequence[str], element: T.DataType = T.StringType()
 
 def document_schema(variables: Sequence[str], element: T.DataType = T.StringType()) -> T.ArrayType:
     return T.ArrayType(T.StructType([T.StructField("hourly", hourly_struct(variables, element)),
+                                     T.StructField("utc_offset_seconds", T.DoubleType()),
                                      T.StructField("_end", T.StringType())]))
 
 
@@ -82,13 +84,10 @@ def is_single_json_value(body: Column) -> Column:
     return F.coalesce((F.size(values) == 2) & (F.try_element_at(values, F.lit(2)) == _END), F.lit(False))
 
 
-def element_text(element: Column) -> Column:
-    """Raw text of one array element: a string's content, a number as a
-    number, NaN and infinities as their bare tokens."""
-    out = element
-    for quoted, bare in _QUOTED_NON_FINITE.items():
-        out = F.when(element == F.lit(quoted), F.lit(bare)).otherwise(out)
-    return out
+def with_quoted_numbers(body: Column) -> Column:
+    """A valid body with every number token as a string, so that it is read as written."""
+    marked = F.regexp_replace(body, _STRING_OR_NUMBER, f"$1{_MARK}$2{_MARK}")
+    return F.replace(F.replace(marked, F.lit(_MARK * 2), F.lit("")), F.lit(_MARK), F.lit('"'))
 
 
 def member_names(body: Column) -> Column:
@@ -101,7 +100,6 @@ def member_names(body: Column) -> Column:
     return F.element_at(F.from_json(_wrapped(body), schema, JSON_OPTIONS), 1)["hourly"]
 
 
-def utc_offset_seconds(body: Column) -> Column:
-    """The body's UTC offset: a JSON number of whole seconds, at most a day either way, else NULL."""
-    offset = F.from_json(body, "utc_offset_seconds double")["utc_offset_seconds"]
-    return F.when((F.abs(offset) <= 86400) & (offset == F.rint(offset)), offset.try_cast("long"))
+def whole_offset(seconds: Column) -> Column:
+    """A body's UTC offset: whole seconds, at most a day either way, else NULL."""
+    return F.when((F.abs(seconds) <= 86400) & (seconds == F.rint(seconds)), seconds.try_cast("long"))

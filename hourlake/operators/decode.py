@@ -26,6 +26,7 @@ from pyspark.sql import types as T
 
 from hourlake.functions import payload_json, readings
 
+REPORT_COLUMNS = ("payload_id", "run_id", "city_name", "status", "fetched", "hours")
 NOT_FETCHED_BODY_STATUSES = ("invalid_json", "missing_hourly")
 BODY_STATUSES = ("invalid_json", "missing_hourly", "empty_series", "ragged", "bad_time")
 
@@ -47,6 +48,7 @@ def _parsed(body: Column, variables: Sequence[str]) -> Column:
             payload_json.is_whole(d).alias("whole"),
             value.isNull().alias("value_null"),
             value["hourly"].alias("hourly"),
+            payload_json.whole_offset(value["utc_offset_seconds"]).alias("utc_offset_seconds"),
         )
 
     return F.inline_outer(F.transform(F.array(doc), fields))
@@ -88,7 +90,7 @@ def _status(variables: Sequence[str]) -> Column:
         .when(F.col("doc_null") & ~payload_json.is_single_json_value(F.col("body")),
               F.lit("invalid_json"))
         .when(~F.col("doc_null") & ~F.col("whole"), F.lit("invalid_json"))
-        .when(payload_json.has_unknown_numbers(F.col("body")), F.lit("invalid_json"))
+        .when(F.col("unknown_numbers"), F.lit("invalid_json"))
         .when(F.col("doc_null") | F.col("value_null") | hourly.isNull(), F.lit("missing_hourly"))
         .when(time.isNull() | (n == 0), F.lit("empty_series"))
         .when(ragged, F.lit("ragged"))
@@ -98,28 +100,28 @@ def _status(variables: Sequence[str]) -> Column:
 
 
 def decode(payloads: DataFrame, variables: Sequence[str]) -> DataFrame:
-    """All payload columns plus ``status``, ``fetched``, ``hours`` and the
-    parsed hourly arrays: ``hourly`` with numbers as doubles, and
-    ``hourly_text`` with elements as text for payloads the number parse
-    cannot represent (NULL otherwise)."""
+    """All payload columns, with the transport's status as ``transport_status``, plus ``status``,
+    ``fetched``, ``hours``, ``utc_offset_seconds`` and, for accepted payloads, ``series``: the
+    time texts and each variable's elements as doubles (NULL where unreadable, NaN and
+    infinities kept for the caller to drop)."""
     cols = [c for c in payloads.columns if c != "status"]
     parsed = payloads.select(*cols, F.col("status").alias("transport_status"),
+                             payload_json.has_unknown_numbers(F.col("body")).alias("unknown_numbers"),
                              _parsed(F.col("body"), variables))
     parsed = parsed.select("*", _text_parsed(F.col("body"), _needs_text(variables), variables))
     time = F.col("hourly")["time"]
-    status = _status(variables)
-    hours = F.when(time.isNotNull() & F.col("whole") & ~payload_json.has_unknown_numbers(F.col("body")), F.size(time)).otherwise(F.lit(0)).cast("long")
-    keep = [c for c in parsed.columns if c not in ("doc_null", "whole", "value_null")]
-    out = parsed.select(*keep, status.alias("status"), hours.alias("hours"))
+    hours = F.when(time.isNotNull() & F.col("whole") & ~F.col("unknown_numbers"), F.size(time)).otherwise(F.lit(0)).cast("long")
+    judged = parsed.select("*", _status(variables).alias("status"), hours.alias("hours"))
     fetched = ((F.col("transport_status") == F.lit("ok"))
                & ~F.col("status").isin(*NOT_FETCHED_BODY_STATUSES))
-    return out.withColumn("fetched", fetched)
+    series = F.struct(time.alias("time"), *[c.alias(v) for v, c in _typed_arrays(variables).items()])
+    return judged.select(*cols, "transport_status", "status", "hours", fetched.alias("fetched"), "utc_offset_seconds",
+                         F.when(F.col("status") == F.lit("ok"), series).alias("series"))
 
 
-def typed_arrays(variables: Sequence[str]) -> dict[str, Column]:
-    """Per variable, its elements as doubles (NULL where unreadable, NaN and
-    infinities kept for the caller to drop): straight from the number parse, or
-    read from text for payloads that needed the text parse."""
+def _typed_arrays(variables: Sequence[str]) -> dict[str, Column]:
+    """Per variable, its elements as doubles: straight from the number parse, or read
+    from text for payloads that needed the text parse."""
     out = {}
     for v in variables:
         from_text = F.transform(F.col("hourly_text")[v], lambda x: readings.decimal_value(x))
@@ -129,8 +131,7 @@ def typed_arrays(variables: Sequence[str]) -> dict[str, Column]:
 
 def decode_payloads(payloads: DataFrame, variables: Sequence[str]) -> DataFrame:
     """The classification report: one row per payload of the input."""
-    return decode(payloads, variables).select(
-        "payload_id", "run_id", "city_name", "status", "fetched", "hours")
+    return decode(payloads, variables).select(*REPORT_COLUMNS)
 
 
 def accepted(decoded: DataFrame) -> DataFrame:

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from hourlake import schemas
 from hourlake.functions import payload_json, readings
-from hourlake.operators import decode as decode_ops
 
 
 def _zip_hourly(time: Column, arrays: dict[str, Column], element: str):
@@ -29,13 +28,13 @@ def _zip_hourly(time: Column, arrays: dict[str, Column], element: str):
 def explode_values(accepted: DataFrame, variables: Sequence[str], keep: Sequence[str]) -> DataFrame:
     """One row per hour position of each accepted payload, elements as doubles
     (NULL where unreadable; NaN and infinities still present)."""
-    arrays = decode_ops.typed_arrays(variables)
-    return accepted.select(*keep, _zip_hourly(F.col("hourly.time"), arrays, "double"))
+    arrays = {v: F.col("series")[v] for v in variables}
+    return accepted.select(*keep, _zip_hourly(F.col("series.time"), arrays, "double"))
 
 
 def _text_hourly(variables: Sequence[str]) -> Column:
     """Text-element arrays for every payload, parsed once through a generator."""
-    doc = payload_json.parse_document(F.col("body"), variables)
+    doc = payload_json.parse_document(payload_json.with_quoted_numbers(F.col("body")), variables)
     hourly = F.try_element_at(doc, F.lit(1))["hourly"]
     return F.inline_outer(F.array(F.struct(hourly.alias("_text"))))
 
@@ -46,8 +45,7 @@ def flatten_hourly(accepted: DataFrame, variables: Sequence[str]) -> DataFrame:
     texts = accepted.select("payload_id", "city_name", _text_hourly(variables))
     arrays = {v: F.col("_text")[v] for v in variables}
     rows = texts.select("payload_id", "city_name", _zip_hourly(F.col("_text.time"), arrays, "string"))
-    return rows.select("payload_id", "position", "city_name", "time_text",
-                       *[payload_json.element_text(F.col(v)).alias(v) for v in variables])
+    return rows.select("payload_id", "position", "city_name", "time_text", *variables)
 
 
 def type_rows(flat: DataFrame, variables: Sequence[str], keep: Sequence[str]) -> DataFrame:

@@ -26,7 +26,7 @@ from hourlake.operators.decode import accepted
 from hourlake.operators.flatten import explode_values, type_rows
 
 LOCATION_COLUMNS = ("city_name", "latitude", "longitude")
-LINEAGE_COLUMNS = ("payload_id", "run_id", "requested_at", "received_at")
+LINEAGE_COLUMNS = ("payload_id", "run_id", "requested_at", "received_at", "landed_at")
 
 
 def located(decoded: DataFrame, locations: DataFrame) -> DataFrame:
@@ -61,9 +61,8 @@ def with_daily_deviation(rows: DataFrame, totals: DataFrame | None = None) -> Da
     if totals is None:
         totals = daily_temperature_totals(rows)
     joined = rows.join(totals, ["city_name", "date"], "left")
-    out = numbers.with_deviation(joined, "temp_deviation_from_daily_mean", F.col("temperature_2m"),
-                                 F.col("_t_sum"), F.col("_t_n"), F.col("_t_double"))
-    return out.drop("_t_sum", "_t_n", "_t_double")
+    out = numbers.with_deviation(joined, "temp_deviation_from_daily_mean", "temperature_2m", "t")
+    return out.drop("_t_sum", "_t_n", "_t_wide", "_t_double")
 
 
 def run_instant(at: datetime | None = None) -> Column:

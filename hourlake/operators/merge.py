@@ -11,6 +11,9 @@ any batches, picks the same winners, which makes the merge an idempotent upsert.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -32,6 +35,29 @@ def newest_per_hour(rows: DataFrame) -> DataFrame:
     return merged.select(*KEY, *[F.col("_v")[c].alias(c) for c in _CARRIED])
 
 
+def merge_steps(rows: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+    """What each step of loading does to every location-hour.
+
+    ``rows`` carry the number of the ``step`` that brings them; ``stored`` rows were there
+    before. Per location-hour and step: whether the hour is ``added`` or its measures are
+    ``changed``, and after its last step the ``current`` reading. All steps are worked out at
+    once: the reading after a step is the newest source among all rows up to it. One
+    location-hour is only ordered against its own steps.
+    """
+    order = F.struct(*SOURCE_ORDER, *[c for c in _CARRIED if c not in SOURCE_ORDER])
+    brought = rows.groupBy(*KEY, "step").agg(F.max(order).alias("_best"))
+    if stored is not None:
+        brought = brought.unionByName(stored.select(*KEY, F.lit(None).cast("int").alias("step"), order.alias("_best")))
+    steps = Window.partitionBy(*KEY).orderBy(F.col("step").asc_nulls_first())
+    after = F.max("_best").over(steps.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    before = F.max("_best").over(steps.rowsBetween(Window.unboundedPreceding, -1))
+    known = brought.select(*KEY, "step", after.alias("_after"), before.alias("_before"), F.lead(F.lit(True)).over(steps).isNull().alias("_last"))
+    same = [F.col("_after")[c].eqNullSafe(F.col("_before")[c]) for c in schemas.READING_COLUMNS]
+    return known.select(
+        *KEY, F.col("_after.date").alias("date"), "step", F.col("_before").isNull().alias("added"),
+        (F.col("_before").isNotNull() & ~reduce(and_, same)).alias("changed"), F.when(F.col("_last"), F.col("_after")).alias("current"))
+
+
 def current_table(current: DataFrame) -> DataFrame:
     """The 19 hourly-table columns over current rows, derived columns recomputed.
 

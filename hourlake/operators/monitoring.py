@@ -55,6 +55,12 @@ def run_history(decoded: DataFrame, rows: DataFrame, fetch_runs: DataFrame) -> D
         _seconds_between(F.col("_last_received"), F.col("started_at")).alias("duration_seconds"))
 
 
+def newest_reports(history: DataFrame) -> DataFrame:
+    """The last report of each run in the history."""
+    report = F.struct(*[c for c in history.columns if c != "reported_at"])
+    return history.groupBy("run_id").agg(F.max_by(report, "reported_at").alias("_report")).select("_report.*")
+
+
 def failure_rates_by_location(decoded: DataFrame) -> DataFrame:
     """Per city_name as written: attempts, ok, transport failures, rejected bodies."""
     transport = F.col("status").isin(*config.TRANSPORT_FAILURES)

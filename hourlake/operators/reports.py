@@ -24,17 +24,19 @@ def _rounded(df: DataFrame, totals: dict[str, tuple[str, bool, int]]) -> DataFra
     exact = numbers.with_rounded_many(df, [
         (out, F.col(f"_{alias}_sum"), F.col(f"_{alias}_n") if mean else F.lit(1), digits)
         for out, (alias, mean, digits) in totals.items()])
-    # Groups without an exact total carry one in doubles.
+    # Groups with readings beyond millionths carry a total as a decimal or in doubles.
     return exact.withColumns({
-        out: F.when(F.col(f"_{alias}_double").isNotNull(),
-                    F.round(F.col(f"_{alias}_double") / (F.col(f"_{alias}_n") if mean else F.lit(1)), digits)).otherwise(F.col(out))
-        for out, (alias, mean, digits) in totals.items()})
+        out: F.when(F.col(f"_{alias}_double").isNotNull(), F.round(F.col(f"_{alias}_double") / n, digits))
+        .when(F.col(f"_{alias}_wide").isNotNull(), F.coalesce(
+            numbers.rounded_wide(numbers.wide_total(alias), n, digits), F.round(F.col(f"_{alias}_wide").cast("double") / n, digits)))
+        .otherwise(F.col(out))
+        for out, (alias, mean, digits) in totals.items() for n in [F.col(f"_{alias}_n") if mean else F.lit(1)]})
 
 
 def _range(low: Column, high: Column) -> Column:
-    """high - low to one place; exact where both are whole millionths."""
-    exact = (numbers.micros(high) - numbers.micros(low)).cast("decimal(20,0)") / F.lit(numbers.MICROS_PER_UNIT)
-    return F.when(numbers.is_exact(low) & numbers.is_exact(high), F.round(exact, 1).cast("double")).otherwise(F.round(high - low, 1))
+    """high - low to one place, exact where both fit in a decimal."""
+    exact = F.round(numbers.as_decimal(high) - numbers.as_decimal(low), 1).cast("double")
+    return F.coalesce(exact, F.round(high - low, 1))
 
 
 def summary_aggregates() -> list[Column]:
@@ -66,10 +68,14 @@ def summary_columns(agg: DataFrame, keys: list[str]) -> DataFrame:
         for c in schemas.DAILY_SUMMARY_NAMES[2:]])
 
 
+def summarise_days(rows: DataFrame) -> DataFrame:
+    """Report 1 without its order: one row per location and local date."""
+    return summary_columns(rows.groupBy("city_name", "date").agg(*summary_aggregates()), ["city_name", "date"])
+
+
 def daily_summary(rows: DataFrame) -> DataFrame:
     """Report 1: per location and local date, ordered by city_name then date."""
-    agg = rows.groupBy("city_name", "date").agg(*summary_aggregates())
-    return summary_columns(agg, ["city_name", "date"]).orderBy("city_name", "date")
+    return summarise_days(rows).orderBy("city_name", "date")
 
 
 def extreme_filter(rows: DataFrame) -> DataFrame:
@@ -99,6 +105,22 @@ def extreme_moments(rows: DataFrame, k: int = config.EXTREME_TOP_K) -> DataFrame
             .orderBy(*extreme_order()).limit(k))
 
 
+def days_with_peaks(summary: DataFrame, rows: DataFrame) -> DataFrame:
+    """Each location-day's summary beside its number of extreme hours and the most extreme one.
+
+    The peak is a maximum, so a day's hours are never ordered.
+    """
+    order = F.struct("precipitation", "wind_gusts_10m", -F.unix_micros("timestamp"))
+    peaks = extreme_filter(rows).groupBy("city_name", "date").agg(
+        F.count("*").alias("extreme_hours"),
+        F.max_by(F.struct("timestamp", "precipitation", "wind_gusts_10m", "weather_code"), order).alias("_peak"))
+    return summary.join(peaks, ["city_name", "date"], "left").select(
+        *schemas.DAILY_SUMMARY_NAMES, F.coalesce("extreme_hours", F.lit(0).cast("long")).alias("extreme_hours"),
+        F.col("_peak.timestamp").alias("peak_timestamp"), F.col("_peak.precipitation").alias("peak_precipitation_mm"),
+        F.col("_peak.wind_gusts_10m").alias("peak_wind_gust_kmh"), F.col("_peak.weather_code").alias("peak_weather_code")
+    ).orderBy("city_name", "date")
+
+
 def extreme_moments_by_city(rows: DataFrame, k: int = config.EXTREME_TOP_K,
                             salts: int = 32) -> DataFrame:
     """Report 2 per location: each location's k most extreme hours with a rank.
@@ -176,12 +198,20 @@ def period_comparison(current: DataFrame, start: date, end: date) -> DataFrame:
         "avg_temp_c": ("t", True, 1), "previous_avg_temp_c": ("pt", True, 1),
         "total_precipitation_mm": ("p", False, 2), "previous_total_precipitation_mm": ("pp", False, 2)})
     # The difference of the two means over their common denominator.
-    exact = F.when(F.col("_t_double").isNull() & F.col("_pt_double").isNull(), F.try_subtract(
+    def over_common(total: Column, n: str) -> Column:
+        return total * F.col(n).cast("decimal(10,0)")
+
+    plain = F.col("_t_wide").isNull() & F.col("_pt_wide").isNull()
+    fits = F.col("_t_double").isNull() & F.col("_pt_double").isNull()
+    exact = F.when(plain & fits, F.try_subtract(
         F.try_multiply(F.col("_t_sum"), F.col("_pt_n")), F.try_multiply(F.col("_pt_sum"), F.col("_t_n"))))
+    t, pt = (F.coalesce(numbers.wide_total(a), numbers.plain_total(a)) for a in ("t", "pt"))
+    both = F.col("_t_n") * F.col("_pt_n")
+    wide = F.when(fits, numbers.rounded_wide(over_common(t, "_pt_n") - over_common(pt, "_t_n"), both, 1))
     mean, previous = (F.try_divide(F.coalesce(f"_{a}_double", F.col(f"_{a}_sum") / numbers.MICROS_PER_UNIT), F.col(f"_{a}_n"))
                       for a in ("t", "pt"))
-    changed = numbers.with_rounded(rounded, "temp_change_c", exact, F.col("_t_n") * F.col("_pt_n"), 1)
-    return changed.withColumn("temp_change_c", F.coalesce("temp_change_c", F.round(mean - previous, 1))).select(
+    changed = numbers.with_rounded(rounded, "temp_change_c", exact, both, 1)
+    return changed.withColumn("temp_change_c", F.coalesce(F.col("temp_change_c"), wide, F.round(mean - previous, 1))).select(
         "city_name", "hours", "previous_hours", "avg_temp_c", "previous_avg_temp_c", "temp_change_c",
         "total_precipitation_mm", "previous_total_precipitation_mm", "severe_weather_hours", "previous_severe_weather_hours")
 

@@ -1,53 +1,59 @@
-"""One run's view of a landing area: inputs read once, stages built lazily.
+"""One job's view of a landing area: its lasting tables, and stages built lazily on them.
 
-Each stage is a DataFrame defined on the previous one, so a job only pays for
-the stages it uses. Stages that several branches of a plan read are cut from
-their lineage with a reliable checkpoint in the shared checkpoint folder, so a
-lost executor recomputes from the checkpoint rather than from the raw bodies.
+Each stage is a DataFrame defined on the stored payloads or readings, so a job only pays
+for the columns, dates and stages it uses.
 """
 
 from __future__ import annotations
 
-from dataclasses import replace
-from datetime import datetime
+from datetime import date, datetime
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourlake import session
+from hourlake import schemas
 from hourlake.operators import decode as decode_ops
 from hourlake.operators import flatten as flatten_ops
 from hourlake.operators import hourly as hourly_ops
-from hourlake.sources import landing
-from hourlake.sources.tables import Inputs, requested_variables
+from hourlake.plans.area import LandingArea
+from hourlake.plans.stores import CurrentReadingsStore
+
+
+def in_dates(rows: DataFrame, start: date | None, end: date | None) -> DataFrame:
+    """Rows from ``start`` to ``end``, both included; None leaves a side open."""
+    for bound, keep in ((start, F.col("date") >= F.lit(start)), (end, F.col("date") <= F.lit(end))):
+        rows = rows if bound is None else rows.where(keep)
+    return rows
 
 
 class WeatherRun:
     """Stages of the ingestion job over one folder of raw tables."""
 
     def __init__(self, spark: SparkSession, folder: str, fetched_at: datetime | None = None, run_id: int | None = None):
-        """``run_id`` restricts the payloads to one run's, from the scan on."""
-        self.spark = session.configure(spark)
-        self.folder = folder
-        self.inputs = Inputs.from_folder(spark, folder)
-        if run_id is not None:
-            payloads = self.inputs.payloads.where(F.col("run_id") == F.lit(run_id))
-            self.inputs = replace(self.inputs, payloads=payloads)
+        """``run_id`` restricts payloads and readings to one run's."""
+        self.spark = spark
+        self.area = LandingArea(spark, folder)
+        self.folder, self.inputs = folder, self.area.inputs
         self.fetched_at = fetched_at
+        self.run_id = run_id
 
-    @cached_property
+    @property
     def variables(self) -> tuple[str, ...]:
-        return requested_variables(self.inputs.hourly_variables)
+        return self.area.variables
 
-    @cached_property
-    def landed(self) -> DataFrame:
-        """Payloads with delivery copies dropped."""
-        return landing.dedupe_payloads(self.inputs.payloads)
+    def _of_run(self, rows: DataFrame) -> DataFrame:
+        return rows if self.run_id is None else rows.where(F.col("run_id") == F.lit(self.run_id))
 
     @cached_property
     def decoded(self) -> DataFrame:
-        return decode_ops.decode(self.landed, self.variables)
+        """Each payload once, with its status and typed series."""
+        return self._of_run(self.area.payloads)
+
+    @cached_property
+    def landed(self) -> DataFrame:
+        """Each payload once, as it was delivered."""
+        return self.decoded.withColumn("status", F.col("transport_status")).select(*schemas.PAYLOADS.fieldNames())
 
     @cached_property
     def flat(self) -> DataFrame:
@@ -55,29 +61,21 @@ class WeatherRun:
 
     @cached_property
     def readings(self) -> DataFrame:
-        """Typed, located rows with payload lineage, before derived columns."""
-        return hourly_ops.hourly_readings(self.decoded, self.inputs.locations, self.variables)
-
-    @cached_property
-    def readings_with_flags(self) -> DataFrame:
-        """Typed rows plus heat index and severe flag (no daily deviation)."""
-        return hourly_ops.with_heat_and_severity(self.readings)
-
-    def materialize(self, df: DataFrame, purpose: str) -> DataFrame:
-        return session.materialize(df, purpose)
+        """Typed, located rows with payload lineage, heat index and severe flag (no daily deviation)."""
+        return self._of_run(self.area.readings)
 
     @cached_property
     def hourly_table(self) -> DataFrame:
-        rows = self.materialize(self.readings, "readings")
-        return hourly_ops.hourly_table(rows, hourly_ops.run_instant(self.fetched_at))
+        return hourly_ops.hourly_table(self.readings, hourly_ops.run_instant(self.fetched_at))
 
     @cached_property
-    def current(self) -> DataFrame:
-        """Current readings (newest fetch per location-hour) before derived columns."""
-        from hourlake.operators import merge
-        return merge.newest_per_hour(self.readings)
+    def store(self) -> CurrentReadingsStore:
+        """The lasting current readings, with all landed payloads merged."""
+        store = CurrentReadingsStore(self.spark, f"{self.area.home}/current")
+        store.load(self.area.payloads, self.area.readings)
+        return store
 
     @cached_property
-    def current_flags(self) -> DataFrame:
-        """Current readings with heat index and severe flag."""
-        return hourly_ops.with_heat_and_severity(self.current)
+    def current(self) -> DataFrame:
+        """Current readings: the newest fetch of every location-hour, with derived columns."""
+        return self.store.stored()

@@ -63,7 +63,7 @@ def refresh(decoded_run: DataFrame, locations: DataFrame, variables, run_id: int
     rows = session.materialize(rows, "refresh_rows")
     version = target.stage(hourly_ops.hourly_table(rows, fetched_at))
     staged = spark.read.schema(schemas.HOURLY_TABLE).parquet(f"{target.root}/{version}")
-    log.info("first rows of the built table: %s", staged.limit(PREVIEW_ROWS).collect())
+    log.info("first rows of the built table: %s", staged.orderBy("city_name", "timestamp").limit(PREVIEW_ROWS).collect())
     rows_sent = staged.count()
 
     published = False

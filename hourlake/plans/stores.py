@@ -1,115 +1,151 @@
-"""Stored tables that later runs update: merged current readings and the
-per-location high-water marks of an append-only table.
+"""Stored tables that later runs update: merged current readings with their daily summary,
+and the per-location high-water marks of an append-only table.
 
-Both are Parquet folders in the shared work area, and no stored file is ever
-replaced in place. New contents go to a folder of their own and become visible
-with one commit, so a job that stops at any point leaves the table as it was.
-
-Current readings are partitioned by local date. An upsert writes only the dates
-its payloads touch, recomputes daily deviations only for the touched
-location-days, and keeps each row's source order (requested_at, payload_id,
-position) so later fetches can be compared with the stored winner.
+No stored file is ever replaced in place. New contents go to folders of their own and
+become visible with one commit, so a job that stops at any point leaves the tables as
+they were.
 """
 
 from __future__ import annotations
 
-from datetime import date
+import uuid
+from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from hourlake import schemas, session
 from hourlake.operators import hourly as hourly_ops
-from hourlake.operators import merge
+from hourlake.operators import merge, reports
 from hourlake.plans.publish import VersionedTable
 
-_SOURCE = list(merge.SOURCE_ORDER)
+_VERSION = T.StructField("version", T.StringType())
+CURRENT = T.StructType([*schemas.HOURLY_TABLE.fields, *[f for f in schemas.READINGS.fields if f.name in (*merge.SOURCE_ORDER, "received_at")]])
+_LOAD = "landed_date date, payloads long, hours_added long, hours_changed long, days_updated long, rows_stored long"
+_COMMIT = f"version string, dates array<date>, batch_id long, rows_stored long, loads array<struct<{_LOAD.replace(' ', ':').replace(',:', ', ')}>>"
+_EPOCH = date(1970, 1, 1)
 
 
 def write_by_date(df: DataFrame, path: str) -> None:
-    """Write partitioned by date into a new folder, each task holding a contiguous range of
-    (date, city_name, timestamp): a task writes files for few dates, and a busy date or
-    location-day is still split across tasks by the sampled range bounds."""
+    """Write partitioned by date, each task holding a contiguous range of (date, city_name,
+    timestamp): a task writes files for few dates, and a busy date or location-day is still
+    split across tasks by the sampled range bounds."""
     parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     order = [c for c in ("date", "city_name", "timestamp") if c in df.columns]
-    df.repartitionByRange(parts, *order).write.partitionBy("date").parquet(path)
+    df.repartitionByRange(parts, *order).write.mode("overwrite").partitionBy("date").parquet(path)
 
 
-class DatedTable:
-    """A table partitioned by date, of which whole dates are replaced in one commit.
+class CurrentReadingsStore:
+    """Current readings, one per location-hour, and their daily summary.
 
-    Every replacement writes its dates into a version folder and lists, beside it,
-    which version holds each date of the table. Readers follow the newest list.
+    Both are Parquet tables partitioned by version and date. A load reads and rewrites only
+    the dates it changes, under a new version, and a row in ``commits`` then names these
+    dates. Of every date, the newest committed version counts.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.versions = VersionedTable(spark, root)
+        self.root = path.rstrip("/")
+
+    def _commits(self) -> DataFrame | None:
+        return session.table_or_none(self.spark, f"{self.root}/commits", T.StructType.fromDDL(_COMMIT))
 
     def dates(self) -> dict[date, str]:
         """Each stored date and the version that holds it."""
-        version = self.versions.current_version()
-        if version is None:
+        commits = self._commits()
+        if commits is None:
             return {}
-        return {r["date"]: r["version"] for r in self.spark.read.parquet(self._list_path(version)).collect()}
-
-    def _list_path(self, version: str) -> str:
-        return f"{self.versions.root}/_dates/{version}"
-
-    def read(self) -> DataFrame | None:
-        """The stored rows, or None if there are none; filters on date prune the scan."""
-        folders = [f"{self.versions.root}/{version}/date={day}" for day, version in sorted(self.dates().items())]
-        if not folders:
-            return None
-        return self.spark.read.option("basePath", self.versions.root).parquet(*folders).drop("v")
-
-    def replace_dates(self, df: DataFrame) -> None:
-        """Store ``df`` as the whole content of the dates in it; other dates stay."""
-        version = self.versions.new_version()
-        path = f"{self.versions.root}/{version}"
-        write_by_date(df, path)
-        written = self.spark.read.schema(df.schema).parquet(path).groupBy("date").agg(F.count("*").alias("n")).collect()
-        if not written:
-            return
-        held = self.dates() | {r["date"]: version for r in written}
-        self.spark.createDataFrame(list(held.items()), "date date, version string").coalesce(1).write.parquet(self._list_path(version))
-        self.versions.commit(version, sum(r["n"] for r in written))
-
+        held = commits.select("version", F.explode("dates").alias("date")).groupBy("date").agg(F.max("version"))
+        return dict(map(tuple, held.collect()))
+
+    def _read(self, table: str, schema: T.StructType, only: set[date] | None = None) -> DataFrame:
+        """Rows of the stored dates. The choice of versions is a filter on partition columns,
+        like any on ``date``, so no other file is read."""
+        chosen = [f"{day}/{version}" for day, version in self.dates().items() if only is None or day in only]
+        if not chosen:
+            return self.spark.createDataFrame([], schema)
+        rows = self.spark.read.schema(T.StructType([*schema.fields, _VERSION])).parquet(f"{self.root}/{table}")
+        return rows.where(F.concat_ws("/", F.col("date").cast("string"), "version").isin(chosen)).select(*schema.names)
+
+    def stored(self, only: set[date] | None = None) -> DataFrame:
+        """Current rows with derived columns and the source order of each."""
+        return self._read("readings", CURRENT, only)
 
-class CurrentReadingsStore:
-    """Upsert target for current readings, keyed by (city_name, timestamp)."""
+    def table(self) -> DataFrame:
+        """The 19-column current table."""
+        return hourly_ops.conform(self.stored())
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.by_date = DatedTable(spark, path)
+    def summary(self) -> DataFrame:
+        """The daily summary of the current readings."""
+        return self._read("summary", schemas.DAILY_SUMMARY)
 
-    def stored(self) -> DataFrame | None:
-        return self.by_date.read()
+    def log(self) -> DataFrame:
+        """One row per date on which payloads landed: what loading them did."""
+        commits = self._commits()
+        loads = self.spark.createDataFrame([], _LOAD) if commits is None else commits.select(F.inline("loads"))
+        # Payloads that land for a date already loaded add to its row.
+        return loads.groupBy("landed_date").agg(*[
+            F.sum(c).alias(c) for c in ("payloads", "hours_added", "hours_changed", "days_updated")], F.max("rows_stored").alias("rows_stored"))
 
     def upsert(self, rows: DataFrame) -> None:
-        """Merge typed rows (with source order and received_at) into the store."""
-        incoming = session.materialize(merge.newest_per_hour(rows), "incoming")
-        stored = self.stored()
-        touched_days = incoming.select("city_name", "date").distinct()
-        out_cols = [*schemas.HOURLY_TABLE_NAMES, *_SOURCE, "received_at"]
-        if stored is None:
-            fresh = merge.current_table(incoming).select(*out_cols)
-        else:
-            in_dates = stored.join(touched_days.select("date").distinct(), "date", "left_semi")
-            old = in_dates.join(touched_days, ["city_name", "date"], "left_semi").select(*incoming.columns)
-            # Rows of touched dates whose location-day was not touched keep
-            # their stored derived values.
-            keep = in_dates.join(touched_days, ["city_name", "date"], "left_anti")
-            fresh = merge.current_table(merge.newest_per_hour(old.unionByName(incoming))).select(*out_cols)
-            fresh = fresh.unionByName(keep.select(*out_cols))
-        self.by_date.replace_dates(fresh)
-
-    def table(self) -> DataFrame:
-        """The 19-column current table."""
-        stored = self.stored()
-        if stored is None:
-            return self.spark.createDataFrame([], schemas.HOURLY_TABLE)
-        return hourly_ops.conform(stored)
+        """Merge typed rows with their source order; each location-hour keeps its newest source."""
+        self._merge(rows.withColumn("step", F.lit(0)), {}, -1)
+
+    def load(self, payloads: DataFrame, readings: DataFrame, until: date | None = None) -> None:
+        """Merge what has landed since the last load, and log it by the UTC date of landing.
+
+        ``until`` leaves payloads that landed later to a later load. Everything up to the last
+        landing date and batch on record has been loaded, so these two tell what is new.
+        """
+        commits = self._commits()
+        landed = F.to_date("landed_at")
+        new = F.lit(True)
+        if commits is not None:
+            seen = commits.agg(F.max("batch_id").alias("batch"), F.max(F.array_max("loads.landed_date")).alias("day")).first()
+            if seen["day"] is not None:
+                new = (F.col("batch_id") > seen["batch"]) | (landed > F.lit(seen["day"]))
+                until = until and max(until, seen["day"])
+        if until is not None:
+            new = new & (landed <= F.lit(until))
+        counts = {r["day"]: r for r in payloads.where(new).groupBy(landed.alias("day")).agg(
+            F.count("*").alias("n"), F.max("batch_id").alias("batch")).collect()}
+        if counts:
+            self._merge(readings.where(new).withColumn("step", F.unix_date(landed)), {day: r["n"] for day, r in counts.items()},
+                        max(r["batch"] for r in counts.values()))
+
+    def _merge(self, rows: DataFrame, payloads: dict[date, int], batch_id: int) -> None:
+        touched = {r[0] for r in rows.select("date").distinct().collect()}
+        known = touched & self.dates().keys()
+        steps = session.materialize(merge.merge_steps(rows, self.stored(known) if known else None), "merge-steps")
+        news = F.col("step").isNotNull() & (F.col("added") | F.col("changed"))
+        done = {_EPOCH + timedelta(days=r["step"]): r for r in steps.where(news).groupBy("step").agg(
+            F.count_if("added").alias("added"), F.count_if("changed").alias("changed"),
+            F.count_distinct("city_name", "date").alias("days")).collect()}
+        dates = sorted(touched)
+        version = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+        if dates:
+            current = steps.where(F.col("current").isNotNull()).select(*merge.KEY, "current.*")
+            self._write("readings", version, merge.current_table(current).select(*CURRENT.names))
+            written = self.spark.read.schema(CURRENT).parquet(f"{self.root}/readings/version={version}")
+            self._write("summary", version, reports.summarise_days(written))
+        commits = self._commits()
+        total = 0 if commits is None else commits.orderBy(F.desc("version")).select("rows_stored").first()[0]
+        loads = []
+        for day in sorted(payloads):
+            added, changed, days = (done[day][c] for c in ("added", "changed", "days")) if day in done else (0, 0, 0)
+            total += added
+            loads.append((day, payloads[day], added, changed, days, total))
+        if not payloads:
+            total += sum(r["added"] for r in done.values())
+        self._commit((version, dates, batch_id, total, loads))
+
+    def _write(self, table: str, version: str, rows: DataFrame) -> None:
+        write_by_date(rows, f"{self.root}/{table}/version={version}")
+
+    def _commit(self, row: tuple) -> None:
+        """Make a version count: one small file."""
+        self.spark.createDataFrame([row], _COMMIT).coalesce(1).write.mode("append").parquet(f"{self.root}/commits")
 
 
 class HighWaterMarkStore:

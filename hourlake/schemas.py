@@ -92,6 +92,18 @@ REQUIRED_COLUMNS = tuple(n for n, _, req in HOURLY_TABLE_COLUMNS if req)
 # is not final while late payloads can still reach it.
 STREAM_HOURLY_NAMES = tuple(n for n in HOURLY_TABLE_NAMES if n != "temp_deviation_from_daily_mean")
 
+# Stored readings: typed hours of every accepted payload, and where each came from.
+READINGS = T.StructType([
+    *[f for f in HOURLY_TABLE.fields if f.name not in ("temp_deviation_from_daily_mean", "fetched_at")],
+    T.StructField("payload_id", T.LongType()),
+    T.StructField("position", T.IntegerType()),
+    T.StructField("run_id", T.LongType()),
+    T.StructField("requested_at", T.TimestampType()),
+    T.StructField("received_at", T.TimestampType()),
+    T.StructField("landed_at", T.TimestampType()),
+    T.StructField("batch_id", T.LongType()),
+])
+
 DAILY_SUMMARY_NAMES = (
     "city_name", "date", "avg_temp_c", "min_temp_c", "max_temp_c", "temp_range_c",
     "avg_humidity_pct", "total_precipitation_mm", "avg_wind_speed_kmh",

@@ -37,3 +37,10 @@ def backfill_requests(locations: DataFrame, variables: Sequence[str], start_date
         F.lit(",".join(variables)).alias("hourly"),
         F.lit(timezone).alias("timezone"))
     return out.filter(F.col("start_date") <= F.col("end_date"))
+
+
+def gap_request_table(gaps: DataFrame, locations: DataFrame, variables: Sequence[str], timezone: str = config.TIMEZONE) -> DataFrame:
+    """One historical request per row of ``gaps`` (city_name, first_date, last_date)."""
+    return gaps.join(locations.select("city_name", "latitude", "longitude"), "city_name").select(
+        "city_name", "latitude", "longitude", F.col("first_date").alias("start_date"), F.col("last_date").alias("end_date"),
+        F.lit(",".join(variables)).alias("hourly"), F.lit(timezone).alias("timezone"))

@@ -4,7 +4,8 @@ Each job reads the landing area as a stream (see payload_stream), reuses the
 batch operators on every micro-batch, and keeps its progress in a checkpoint so
 that stopping and starting again neither loses nor repeats a payload. The
 ``(spark, folder)`` entry points run a job until it has caught up with the
-landing area and return the sink's contents.
+landing area and return the sink's contents. Tables and checkpoints lie with the
+area's other lasting tables, so a second call goes on where the first one stopped.
 """
 
 from __future__ import annotations
@@ -14,19 +15,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourlake import schemas, session
+from hourlake import schemas
 from hourlake.operators import decode as decode_ops
 from hourlake.operators import hourly as hourly_ops
 from hourlake.operators import monitoring, reports
+from hourlake.plans.area import LandingArea
 from hourlake.plans.publish import VersionedTable
-from hourlake.plans.stores import CurrentReadingsStore, DatedTable
-from hourlake.sources.tables import Inputs, requested_variables
-from hourlake.streaming.payload_stream import (batch_folder_writer, payload_stream, read_batch_folders,
-                                               run_until_caught_up, stream_dirs)
-
-
-def _landing_glob(folder: str) -> str:
-    return f"{folder.rstrip('/')}/payloads.parque[t]"
+from hourlake.plans.stores import CurrentReadingsStore
+from hourlake.streaming.payload_stream import (batch_folder_writer, landing_glob, payload_stream, read_batch_folders,
+                                               run_until_caught_up)
 
 
 def stream_rows(batch: DataFrame, locations: DataFrame, variables: Sequence[str]) -> DataFrame:
@@ -76,7 +73,7 @@ def start_fetch_summary(stream: DataFrame, variables: Sequence[str], table: Vers
 
 def start_latest_readings(stream: DataFrame, locations: DataFrame, variables: Sequence[str],
                           store: CurrentReadingsStore, checkpoint: str) -> None:
-    """Upsert every batch into the current-readings store."""
+    """Upsert every batch into the current readings and summarise the days it touches."""
     def process(batch: DataFrame, batch_id: int) -> None:
         decoded = decode_ops.decode(batch, variables)
         store.upsert(hourly_ops.hourly_readings(decoded, locations, variables))
@@ -84,44 +81,19 @@ def start_latest_readings(stream: DataFrame, locations: DataFrame, variables: Se
     run_until_caught_up(stream.writeStream.foreachBatch(process), checkpoint)
 
 
-def start_daily_summary_latest(stream: DataFrame, locations: DataFrame, variables: Sequence[str],
-                               store: CurrentReadingsStore, summary: DatedTable, checkpoint: str) -> None:
-    """Upsert the current readings, then recompute the summary of the
-    location-days the batch touched, rewriting only their dates."""
-    def process(batch: DataFrame, batch_id: int) -> None:
-        decoded = decode_ops.decode(batch, variables)
-        rows = hourly_ops.hourly_readings(decoded, locations, variables)
-        rows = session.materialize(rows, "stream_rows")
-        if rows.isEmpty():
-            return
-        store.upsert(rows)
-        touched = rows.select("city_name", "date").distinct()
-        current = store.stored().join(touched, ["city_name", "date"], "left_semi")
-        fresh = reports.daily_summary(hourly_ops.with_heat_and_severity(current))
-        old = summary.read()
-        if old is not None:
-            keep = old.join(touched.select("date").distinct(), "date", "left_semi") \
-                      .join(touched, ["city_name", "date"], "left_anti")
-            fresh = fresh.unionByName(keep.select(*fresh.columns))
-        summary.replace_dates(fresh)
-
-    run_until_caught_up(stream.writeStream.foreachBatch(process), checkpoint)
-
-
-def start_daily_summary_watermarked(stream_raw: DataFrame, locations: DataFrame, variables: Sequence[str],
+def start_daily_summary_watermarked(stream: DataFrame, locations: DataFrame, variables: Sequence[str],
                                     table: str, checkpoint: str, lateness: str = "8 days") -> None:
     """Emit each location-day's summary once the event-time watermark passes it.
 
     Hourly rows carry their local hour as event time. A day's group is final
     when the watermark (the newest hour seen minus ``lateness``) passes its
-    end; rows for days already emitted are late and ignored. Repeated
-    deliveries of a payload collapse on (payload_id, position) within the same
-    watermark.
+    end; rows for days already emitted are late and ignored. No hour can have been
+    read a day before it came, so rows dated later than that are left out: one of them
+    would move the watermark past all others.
     """
-    decoded = decode_ops.decode(stream_raw, variables)
+    decoded = decode_ops.decode(stream, variables)
     rows = hourly_ops.with_heat_and_severity(hourly_ops.hourly_readings(decoded, locations, variables))
-    rows = (rows.withWatermark("timestamp", lateness)
-            .dropDuplicatesWithinWatermark(["payload_id", "position"]))
+    rows = rows.where(F.col("timestamp") < F.col("landed_at") + F.expr("INTERVAL 1 DAY")).withWatermark("timestamp", lateness)
     agg = rows.groupBy("city_name", F.window("timestamp", "1 day").alias("day")).agg(
         *reports.summary_aggregates())
     sink = batch_folder_writer(table)
@@ -135,63 +107,49 @@ def start_daily_summary_watermarked(stream_raw: DataFrame, locations: DataFrame,
 
 # Entry points over a landing folder ----------------------------------------------
 
-def _setup(spark: SparkSession, folder: str):
-    session.configure(spark)
-    session.checkpoint_root(spark)
-    inputs = Inputs.from_folder(spark, folder)
-    return inputs, requested_variables(inputs.hourly_variables)
+def _setup(spark: SparkSession, folder: str, purpose: str) -> tuple[LandingArea, DataFrame, str, str]:
+    """The landing area, its payloads as a stream, and where the job's table and checkpoint lie."""
+    area = LandingArea(spark, folder)
+    return area, payload_stream(spark, landing_glob(folder)), f"{area.home}/{purpose}/table", f"{area.home}/{purpose}/checkpoint"
 
 
 def stream_hourly_table(spark: SparkSession, folder: str) -> DataFrame:
-    inputs, variables = _setup(spark, folder)
-    table, checkpoint = stream_dirs(spark, "stream_hourly")
-    start_hourly_table(payload_stream(spark, _landing_glob(folder)), inputs.locations, variables,
-                       table, checkpoint)
+    area, stream, table, checkpoint = _setup(spark, folder, "stream_hourly")
+    start_hourly_table(stream, area.inputs.locations, area.variables, table, checkpoint)
     empty = hourly_ops.conform(spark.createDataFrame([], schemas.HOURLY_TABLE), schemas.STREAM_HOURLY_NAMES)
     return read_batch_folders(spark, table, empty.schema)
 
 
 def stream_payload_rejects(spark: SparkSession, folder: str) -> DataFrame:
-    inputs, variables = _setup(spark, folder)
-    table, checkpoint = stream_dirs(spark, "stream_rejects")
-    start_payload_rejects(payload_stream(spark, _landing_glob(folder)), variables, table, checkpoint)
+    area, stream, table, checkpoint = _setup(spark, folder, "stream_rejects")
+    start_payload_rejects(stream, area.variables, table, checkpoint)
     return read_batch_folders(spark, table, "payload_id long, run_id long, city_name string, "
                                             "reason string, http_status int, body string")
 
 
 def stream_fetch_summary(spark: SparkSession, folder: str) -> DataFrame:
-    inputs, variables = _setup(spark, folder)
-    table, checkpoint = stream_dirs(spark, "stream_fetch_summary")
+    area, stream, table, checkpoint = _setup(spark, folder, "stream_fetch_summary")
     target = VersionedTable(spark, table)
-    start_fetch_summary(payload_stream(spark, _landing_glob(folder)), variables, target, checkpoint)
+    start_fetch_summary(stream, area.variables, target, checkpoint)
     return target.read()
 
 
-def stream_latest_readings(spark: SparkSession, folder: str) -> DataFrame:
-    inputs, variables = _setup(spark, folder)
-    table, checkpoint = stream_dirs(spark, "stream_latest")
+def _latest(spark: SparkSession, folder: str, purpose: str) -> CurrentReadingsStore:
+    area, stream, table, checkpoint = _setup(spark, folder, purpose)
     store = CurrentReadingsStore(spark, table)
-    start_latest_readings(payload_stream(spark, _landing_glob(folder)), inputs.locations, variables,
-                          store, checkpoint)
-    return store.table()
+    start_latest_readings(stream, area.inputs.locations, area.variables, store, checkpoint)
+    return store
+
+
+def stream_latest_readings(spark: SparkSession, folder: str) -> DataFrame:
+    return _latest(spark, folder, "stream_latest").table()
 
 
 def stream_daily_summary_latest(spark: SparkSession, folder: str) -> DataFrame:
-    inputs, variables = _setup(spark, folder)
-    table, checkpoint = stream_dirs(spark, "stream_daily_latest")
-    store = CurrentReadingsStore(spark, f"{table}/current")
-    summary = DatedTable(spark, f"{table}/summary")
-    start_daily_summary_latest(payload_stream(spark, _landing_glob(folder)), inputs.locations, variables,
-                               store, summary, checkpoint)
-    stored = summary.read()
-    if stored is None:
-        return spark.createDataFrame([], schemas.DAILY_SUMMARY)
-    return stored.select(*schemas.DAILY_SUMMARY_NAMES).orderBy("city_name", "date")
+    return _latest(spark, folder, "stream_latest").summary().orderBy("city_name", "date")
 
 
 def stream_daily_summary_watermarked(spark: SparkSession, folder: str) -> DataFrame:
-    inputs, variables = _setup(spark, folder)
-    table, checkpoint = stream_dirs(spark, "stream_daily_watermarked")
-    raw = spark.readStream.schema(schemas.PAYLOADS).parquet(_landing_glob(folder))
-    start_daily_summary_watermarked(raw, inputs.locations, variables, table, checkpoint)
-    return read_batch_folders(spark, table, None)
+    area, stream, table, checkpoint = _setup(spark, folder, "stream_daily_watermarked")
+    start_daily_summary_watermarked(stream, area.inputs.locations, area.variables, table, checkpoint)
+    return read_batch_folders(spark, table, schemas.DAILY_SUMMARY)

@@ -20,6 +20,11 @@ from pyspark.sql import DataFrame, SparkSession
 from hourlake import schemas, session
 
 
+def landing_glob(folder: str) -> str:
+    """A pattern that matches the folder's payloads, be they one file or a folder of files."""
+    return f"{folder.rstrip('/')}/payloads.parque[t]"
+
+
 def payload_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A streaming DataFrame of landed payloads with delivery copies dropped.
 
@@ -58,9 +63,3 @@ def run_until_caught_up(writer, checkpoint: str, name: str | None = None) -> Non
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-
-
-def stream_dirs(spark: SparkSession, purpose: str) -> tuple[str, str]:
-    """A fresh (sink folder, checkpoint folder) pair in the shared work area."""
-    root = session.new_work_dir(spark, purpose)
-    return f"{root}/table", f"{root}/checkpoint"

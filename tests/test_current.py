@@ -238,7 +238,7 @@ def test_interrupted_upsert_leaves_the_table_as_it_was(spark, data_dir, monkeypa
         raise OSError("stopped before the commit")
 
     with monkeypatch.context() as patch:
-        patch.setattr(VersionedTable, "commit", stop)
+        patch.setattr(CurrentReadingsStore, "_commit", stop)
         with pytest.raises(OSError):
             store.upsert(run.readings.where(~half))
     assert_same_rows(rows_of(store.table()), before)
@@ -298,7 +298,7 @@ def test_period_comparison(spark, case, length):
 def test_period_comparison_reads_only_its_dates(spark, data_dir):
     folder, path = f"{data_dir}/sf0.001", session.new_work_dir(spark, "test_periods")
     jobs.latest_readings(spark, folder, path)
-    day = max(CurrentReadingsStore(spark, path).by_date.dates())
+    day = max(CurrentReadingsStore(spark, path).dates())
     report = jobs.period_comparison(spark, "no such folder", day, day, path)
     assert len(report.inputFiles()) > 0
     plan = report._jdf.queryExecution().executedPlan().toString()
