@@ -89,15 +89,20 @@ def report_frame(spark, report: RefreshReport) -> DataFrame:
 def fetch_and_publish(requests: DataFrame, locations: DataFrame, variables: Sequence[str],
                       transport_factory: Callable[[float], fetch.Transport], target: VersionedTable,
                       run_id: int | None = None, **fetch_options) -> DataFrame:
-    """Request every location, land the answers, and publish the table built from them.
+    """Request every location, land the answers, and publish the table built from them."""
+    answers = fetch.fetch_payloads(requests, transport_factory, run_id=run_id, **fetch_options)
+    landed = fetch.land_fetch_results(answers, session.new_work_dir(requests.sparkSession, "fetched"))
+    return publish_answers(landed, locations, variables, target, run_id)
+
 
-    Returns one row per request: its tries, the status of the answer that stands, and
-    its rows in the new table. A failed location only lacks rows; if no location gives
-    any, the previous table stays.
+def publish_answers(landed: DataFrame, locations: DataFrame, variables: Sequence[str], target: VersionedTable,
+                    run_id: int | None = None) -> DataFrame:
+    """Publish the table built from one landed answer per location.
+
+    Returns one row per answer: its tries, its status, and its rows in the new table. A
+    failed location only lacks rows; if no location gives any, the previous table stays.
     """
-    spark = requests.sparkSession
-    answers = fetch.fetch_payloads(requests, transport_factory, run_id=run_id, **fetch_options)
-    landed = fetch.land_fetch_results(answers, session.new_work_dir(spark, "fetched"))
+    spark = landed.sparkSession
     decoded = session.materialize(decode_ops.decode(landed, variables), "fetched_payloads")
     report = refresh(decoded, locations, variables, run_id, target, session.new_work_dir(spark, "quarantine"),
                      hourly_ops.run_instant())

@@ -85,6 +85,28 @@ def fetch_payloads(requests: DataFrame, transport_factory: Callable[[float], Tra
         "*", F.current_timestamp().alias("landed_at")).select(*schemas.PAYLOADS.fieldNames())
 
 
+def standing_answers(requests: DataFrame, tries: DataFrame, run_id: int | None = None,
+                     max_retries: int = config.MAX_RETRIES) -> DataFrame:
+    """The answer that stands for each request, from the recorded answers to its tries.
+
+    ``tries`` holds payload rows and the number of the ``try`` they answer, from 1. The first
+    answer that isn't retried stands, else that of the last try allowed; a try without a
+    record got no connection. Returns payload rows, ready to be landed.
+    """
+    again = F.col("status").isin("timeout", "connection_error") | (
+        (F.col("status") == "http_error") & F.coalesce(F.col("http_status").isin(*config.RETRY_STATUSES), F.lit(False)))
+    stands = F.when(~again | (F.col("try") == 1 + max_retries), F.col("try"))
+    kept = ["requested_at", "received_at", "status", "http_status", "body"]
+    standing = tries.groupBy("city_name").agg(F.min(stands).alias("attempt"), F.min_by(F.struct(*kept), stands).alias("answer"))
+    answered = F.col("attempt").isNotNull()
+    return requests.select("city_name").join(standing, "city_name", "left").select(
+        F.xxhash64(F.lit(uuid.uuid4().hex), "city_name").alias("payload_id"), F.lit(run_id).cast("long").alias("run_id"), "city_name",
+        F.coalesce("attempt", F.lit(1 + max_retries)).alias("attempt"), F.coalesce("answer.requested_at", F.current_timestamp()).alias("requested_at"),
+        F.when(answered, F.col("answer.received_at")).alias("received_at"), F.current_timestamp().alias("landed_at"),
+        F.when(answered, F.col("answer.status")).otherwise("connection_error").alias("status"),
+        F.when(answered, F.col("answer.http_status")).alias("http_status"), F.when(answered, F.col("answer.body")).alias("body"))
+
+
 def land_fetch_results(results: DataFrame, path: str) -> DataFrame:
     """Write fetch results to the landing folder once and return them read back.
 
