@@ -3,19 +3,6 @@
 Every value here is a parameter default; the jobs take overrides as arguments.
 """
 
-# Hourly variables the job requests and stores, in request order.
-HOURLY_VARIABLES = (
-    "temperature_2m",
-    "relative_humidity_2m",
-    "apparent_temperature",
-    "precipitation",
-    "wind_speed_10m",
-    "wind_gusts_10m",
-    "pressure_msl",
-    "cloud_cover",
-    "weather_code",
-)
-
 # Variables typed as an integer weather code instead of a decimal measure.
 CODE_VARIABLES = ("weather_code",)
 

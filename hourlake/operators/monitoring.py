@@ -95,32 +95,24 @@ def freshness_check(decoded: DataFrame, locations: DataFrame, as_of: datetime,
 def fetch_latency(landed: DataFrame) -> DataFrame:
     """Per run: responses, lower-median and maximum seconds from request to response.
 
-    The lower median is the ceil(n/2)-th smallest latency. It is found without
-    ordering a whole run in one task: a per-run histogram of whole seconds
-    (combined map-side) locates the second that holds the target rank, and only
-    the latencies inside that second are ranked.
+    The lower median is the ceil(n/2)-th smallest latency. Latencies are counted by
+    microsecond, combined map-side. A histogram of whole seconds tells which second holds the
+    median, and only that second's counts are added up, so no run is ordered in one task.
     """
-    d = landed.filter(F.col("received_at").isNotNull()).select(
-        "run_id", (F.unix_micros("received_at") - F.unix_micros("requested_at")).alias("_us"))
-    d = d.withColumn("_sec", F.floor(F.col("_us") / F.lit(1_000_000)))
-    hist = d.groupBy("run_id", "_sec").agg(F.count(F.lit(1)).alias("_n"))
-    upto = Window.partitionBy("run_id").orderBy("_sec").rowsBetween(Window.unboundedPreceding, 0)
-    whole = Window.partitionBy("run_id")
-    hist = (hist.withColumn("_cum", F.sum("_n").over(upto))
-            .withColumn("responses", F.sum("_n").over(whole))
-            .withColumn("_target", F.ceil(F.col("responses") / F.lit(2.0))))
-    target = hist.filter((F.col("_cum") >= F.col("_target")) & (F.col("_cum") - F.col("_n") < F.col("_target")))
-    target = target.select(F.col("run_id").alias("_run"), F.col("_sec").alias("_tsec"), "responses",
-                           (F.col("_target") - (F.col("_cum") - F.col("_n"))).alias("_rank_in_sec"))
+    us = (F.unix_micros("received_at") - F.unix_micros("requested_at")).alias("us")
+    counts = landed.where("received_at is not null").select("run_id", us).groupBy("run_id", "us").count()
+    second = F.floor(F.col("us") / 1_000_000)
+    seconds = counts.groupBy("run_id", second.alias("second")).agg(F.sum("count").alias("n"), F.max("us").alias("top"))
+    run, ordered = Window.partitionBy("run_id"), Window.partitionBy("run_id").orderBy("second")
+    placed = seconds.select(F.col("run_id").alias("run"), F.col("second").alias("median_second"), F.sum("n").over(run).alias("responses"),
+                            F.max("top").over(run).alias("most"), F.sum("n").over(ordered).alias("upto"), "n")
+    middle = F.ceil(F.col("responses") / 2)
+    placed = placed.where((F.col("upto") >= middle) & (F.col("upto") - F.col("n") < middle)).withColumn("rest", middle - F.col("upto") + F.col("n"))
     # On-demand refreshes have no run: join on run_id NULL-safely.
-    inside = d.join(target, F.col("run_id").eqNullSafe(F.col("_run")) & (F.col("_sec") == F.col("_tsec")))
-    ranked = inside.withColumn("_r", F.row_number().over(Window.partitionBy("run_id", "_sec").orderBy("_us")))
-    median = ranked.filter(F.col("_r") == F.col("_rank_in_sec")).select(
-        "run_id", "responses", (F.col("_us").cast("double") / F.lit(1_000_000.0)).alias("median_seconds"))
-    top = d.groupBy(F.col("run_id").alias("_run")).agg(
-        (F.max("_us").cast("double") / F.lit(1_000_000.0)).alias("max_seconds"))
-    return (median.join(top, F.col("run_id").eqNullSafe(F.col("_run")))
-            .select("run_id", "responses", "median_seconds", "max_seconds"))
+    inside = counts.join(placed, F.col("run_id").eqNullSafe(F.col("run")) & (second == F.col("median_second")))
+    upto = F.sum("count").over(Window.partitionBy("run_id").orderBy("us"))
+    return inside.withColumn("upto", upto).where("upto >= rest").groupBy("run_id", "responses", "most").agg(F.min("us").alias("us")).select(
+        "run_id", "responses", (F.col("us") / 1e6).alias("median_seconds"), (F.col("most") / 1e6).alias("max_seconds"))
 
 
 def late_payloads(landed: DataFrame, hours: int = 24) -> DataFrame:

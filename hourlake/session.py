@@ -7,9 +7,8 @@ out small is broadcast, and a skewed partition is split across tasks.
 
 Jobs that materialise intermediate tables or publish results write below the
 checkpoint folder the cluster names in ``spark.checkpoint.dir``, a shared
-location every executor can reach. When a session leaves it unset (a local
-test run), the session's warehouse folder is used instead and registered as the
-checkpoint folder.
+location every executor can reach. A local session may leave it unset; then its
+warehouse folder is used instead and registered as the checkpoint folder.
 """
 
 from __future__ import annotations
@@ -54,6 +53,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job-owned tables."""
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        master = spark.sparkContext.master
+        if master != "local" and not master.startswith("local["):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
         root = f"{warehouse}/_hourlake"
     if not spark.sparkContext.getCheckpointDir():

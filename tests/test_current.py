@@ -137,10 +137,29 @@ def test_backfill_gaps(spark, case):
 
 def test_hourly_profile_and_monthly_summary(spark, case):
     folder, m, current = case
-    prof = rows_of(jobs.hourly_profile(spark, folder))
-    assert sum(r[2] for r in prof) == len(current)
-    monthly = rows_of(jobs.monthly_summary(spark, folder))
-    assert sum(r[7] for r in monthly) == sum(r["is_severe_weather"] for r in current)
+
+    def values(rows, name):
+        return [Fraction(m._exact(r, name)) for r in rows if r[name] is not None]
+
+    def mean(rows, name):
+        found = values(rows, name)
+        return m._round_away(sum(found) / len(found), 1) if found else None
+
+    def rounded(found, combine, digits):
+        return m._round_away(combine(found), digits) if found else None
+
+    hours, months = defaultdict(list), defaultdict(list)
+    for r in current:
+        hours[r["city_name"], r["hour"]].append(r)
+        months[r["city_name"], r["date"].replace(day=1)].append(r)
+    assert_same_rows(rows_of(jobs.hourly_profile(spark, folder)), [
+        (*key, len(rows), *[mean(rows, c) for c in ("temperature_2m", "relative_humidity_2m", "heat_index")]) for key, rows in hours.items()])
+    expected = []
+    for key, rows in months.items():
+        t, p = values(rows, "temperature_2m"), values(rows, "precipitation")
+        expected.append((*key, len({r["date"] for r in rows}), mean(rows, "temperature_2m"), rounded(t, min, 1), rounded(t, max, 1),
+                         rounded(p, sum, 2), sum(r["is_severe_weather"] for r in rows)))
+    assert_same_rows(rows_of(jobs.monthly_summary(spark, folder)), expected)
 
 
 def test_daily_quantiles_are_within_rank_bounds(spark, case):

@@ -120,10 +120,10 @@ def test_deviation_of_any_magnitude(spark):
 def test_summary_of_one_run(spark, data_dir):
     folder = f"{data_dir}/sf0.01"
     model = Model(folder)
-    runs = {p["payload_id"]: p["run_id"] for p in model.payloads}
-    run_id = max(r["run_id"] for r in spark.read.parquet(f"{folder}/fetch_runs.parquet").collect() if r["run_id"] in runs.values())
-    kept = [p for p in model.decoded if p["run_id"] == run_id and p["decoded_status"] == "ok"]
-    found = jobs.daily_summary_by_run(spark, folder, run_id)
-    assert {r.city_name for r in found.collect()} <= {p["city_name"] for p in kept}
+    rows = model.hourly_table()
+    scheduled = {r["run_id"] for r in model.fetch_runs}
+    newest = max(r["run_id"] for r in rows if r["run_id"] in scheduled)
+    expected = model.daily_summary([r for r in rows if r["run_id"] == newest])
+    assert_same_rows(rows_of(jobs.daily_summary_by_run(spark, folder)), expected, ordered=True)
+    assert_same_rows(rows_of(jobs.daily_summary_by_run(spark, folder, newest)), expected, ordered=True)
     assert jobs.daily_summary_by_run(spark, folder, 1).count() == 0
-    assert jobs.daily_summary_by_run(spark, folder).count() > 0

@@ -6,6 +6,7 @@ from hourlake.operators import hourly as hourly_ops
 from hourlake.plans import jobs, refresh
 from hourlake.plans.context import WeatherRun
 from hourlake.plans.publish import VersionedTable
+from brute_force import Model
 
 
 def _busiest_run(run):
@@ -61,11 +62,15 @@ def test_null_required_column_rejects_load(spark, data_dir):
 
 
 def test_refresh_run_entry_point(spark, data_dir):
-    out = jobs.refresh_run(spark, f"{data_dir}/sf0.01").collect()
-    assert len(out) == 1
-    r = out[0]
-    assert r["attempted"] == r["succeeded"] + r["failed"]
-    assert r["published"] == (r["rows_sent"] > 0)
+    folder = f"{data_dir}/sf0.01"
+    model = Model(folder)
+    newest = max(r["run_id"] for r in model.fetch_runs)
+    payloads = [p for p in model.decoded if p["run_id"] == newest]
+    rows = sum(r["run_id"] == newest for r in model.readings())
+    [report] = jobs.refresh_run(spark, folder).collect()
+    fetched = sum(p["fetched"] for p in payloads)
+    assert tuple(report)[:5] == (newest, len(payloads), fetched, len(payloads) - fetched, rows)
+    assert report["published"] == (rows > 0) and (not rows or report["rows_stored"] == rows)
 
 
 def test_only_a_missing_path_means_no_table(spark, tmp_path):

@@ -3,6 +3,7 @@ import pytest
 
 from hourlake import schemas, session
 from hourlake.plans import jobs
+from hourlake.plans.area import LandingArea
 from hourlake.plans.stores import CurrentReadingsStore
 from hourlake.sources.tables import Inputs, requested_variables
 from hourlake.streaming import jobs as stream_jobs
@@ -76,6 +77,23 @@ def test_stream_entry_points_match_batch(spark, data_dir, stream_name, batch_nam
 
 
 def test_watermarked_summary_emits_each_day_once(spark, data_dir):
-    out = stream_jobs.stream_daily_summary_watermarked(spark, f"{data_dir}/sf0.001")
-    keys = [(r["city_name"], r["date"]) for r in out.collect()]
-    assert len(keys) == len(set(keys)) and keys
+    folder = f"{data_dir}/sf0.001"
+    out = stream_jobs.stream_daily_summary_watermarked(spark, folder)
+    got = rows_of(out, schemas.DAILY_SUMMARY_NAMES)
+    # All payloads arrive in one batch, so every day that the watermark has passed is complete.
+    whole = {tuple(r) for r in rows_of(jobs.daily_summary(spark, folder))}
+    assert got and len({r[:2] for r in got}) == len(got) and set(got) <= whole
+
+
+@pytest.mark.parametrize("name", ["stream_hourly_table", "stream_payload_rejects", "stream_fetch_summary", "stream_daily_summary_watermarked"])
+def test_second_call_goes_on_and_repeats_nothing(spark, data_dir, name):
+    first, second = (rows_of(getattr(stream_jobs, name)(spark, f"{data_dir}/sf0.001")) for _ in range(2))
+    assert_same_rows(first, second)
+
+
+def test_second_run_history_repeats_nothing(spark, data_dir):
+    folder = f"{data_dir}/sf0.001"
+    first = rows_of(jobs.run_history(spark, folder))
+    assert_same_rows(rows_of(jobs.run_history(spark, folder)), first)
+    stored = session.table_or_none(spark, f"{LandingArea(spark, folder).home}/run_history")
+    assert stored.count() == len(first)
