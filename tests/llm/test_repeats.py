@@ -78,6 +78,28 @@ def test_short_shared_passages_go_whole(spark, length):
     assert all(found[i].kept_text == "\n".join([f"before {i}"] * (i % 2) + [f"after {i}"]) for i in range(20, 40))
 
 
+def passages_gone(rows):
+    """Brute force: lines of each document inside a pair of neighbours that stands earlier, without overlap."""
+    first, out = {}, {}
+    for doc_id, text in sorted(rows):
+        lines = [x for x in text.split("\n") if x]
+        gone = set()
+        for i, pair in enumerate(zip(lines, lines[1:])):
+            place = first.setdefault(pair, (doc_id, i))
+            if place[0] != doc_id or place[1] + 2 <= i:
+                gone |= {i, i + 1}
+        out[doc_id] = [x for i, x in enumerate(lines) if i not in gone]
+    return out
+
+
+def test_removed_lines_stand_in_earlier_passages(spark):
+    rng = random.Random(11)
+    rows = [(i, "\n".join(rng.choice("abcdefghijklmnop") * rng.randrange(1, 3) for _ in range(rng.randrange(1, 30)))) for i in range(60)]
+    rows += [(100, "A\nA\nA\nB"), (101, "\n".join("XXXXXX")), (102, "Q\n\nR\nS\nQ\nR")]
+    found = dedupe_lines(spark.createDataFrame(rows, "doc_id long, text string").repartition(5)).collect()
+    assert {r.doc_id: [x for x in r.kept_text.split("\n") if x] for r in found} == passages_gone(rows)
+
+
 def test_whole_copies_go_and_columns_stay(spark):
     text = "\n".join(f"made-up line {i}" for i in range(40))
     rows = [(1, text, 5), (2, text, 6), (3, "one line", None), (3, "one line", None)]
