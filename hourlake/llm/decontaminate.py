@@ -19,7 +19,6 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
-from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -46,38 +45,41 @@ def _words_at(words: Words, first: int, last: int) -> bytes:
 
 
 class WindowSet:
-    """Hash set of the windows of some benchmark items, with their words and items."""
+    """Sorted hashes of the windows of some benchmark items, with the place of each.
+
+    Takes about ten times the items' text. An item's windows are looked up by hash; the
+    words are compared with the first window of that hash.
+    """
 
     def __init__(self, texts: list[str], item_ids: list[str | None], length: int):
-        words = _split(pa.array(texts, pa.large_string()))
-        found: dict[int, dict[int, dict[bytes, set]]] = defaultdict(lambda: defaultdict(lambda: defaultdict(set)))
-        for i, item in enumerate(item_ids):
-            low, high = int(words.first[i]), int(words.first[i + 1])
-            size = min(length, high - low)
-            for p in range(low, high - size + 1) if size else ():
-                found[size][p][_words_at(words, p, p + size)].add(item)
+        self.items = item_ids
+        self.words = words = _split(pa.array(texts, pa.large_string()))
+        held = np.diff(words.first)
+        sizes = np.minimum(length, held)
         self.by_length = {}
-        for size, at in found.items():
-            hashes, table = words.windows(size), defaultdict(lambda: defaultdict(set))
-            for p, texts_at in at.items():
-                for text, items in texts_at.items():
-                    table[int(hashes[p])][text] |= items
+        for size in np.unique(sizes[sizes > 0]).tolist():
+            own = np.flatnonzero(sizes == size)
+            counts = held[own] - size + 1
+            at = np.repeat(words.first[own] - (np.cumsum(counts) - counts), counts) + np.arange(counts.sum())
+            keys = words.windows(size)[at]
+            order = np.argsort(keys, kind="stable")
             sieve = np.zeros(1 << _FILTER_BITS, dtype=bool)
-            keys = np.array(sorted(table), dtype=np.uint64)
             sieve[keys & np.uint64((1 << _FILTER_BITS) - 1)] = True
-            self.by_length[size] = (np.packbits(sieve), {h: dict(t) for h, t in table.items()})
+            self.by_length[size] = (np.packbits(sieve), keys[order], at[order].astype(np.int32))
+        words.hash = None
 
     def hits(self, words: Words) -> Iterator[tuple[int, int, set]]:
         """(first word, length, items) of every verified occurrence."""
-        for size, (packed, table) in self.by_length.items():
+        for size, (packed, keys, places) in self.by_length.items():
             sieve = np.unpackbits(packed).view(bool)
             hashes = words.windows(size)
             maybe = np.flatnonzero(sieve[hashes & np.uint64((1 << _FILTER_BITS) - 1)])
-            inside = maybe + size <= words.first[words.document_of(maybe) + 1]
-            for p in maybe[inside].tolist():
-                texts = table.get(int(hashes[p]))
-                if texts and (items := texts.get(_words_at(words, p, p + size))):
-                    yield p, size, items
+            maybe = maybe[maybe + size <= words.first[words.document_of(maybe) + 1]]
+            low = np.searchsorted(keys, hashes[maybe])
+            high = np.searchsorted(keys, hashes[maybe], side="right")
+            for p, i, j in zip(*(x[high > low].tolist() for x in (maybe, low, high))):
+                if _words_at(words, p, p + size) == _words_at(self.words, places[i], places[i] + size):
+                    yield p, size, {self.items[k] for k in np.unique(self.words.document_of(places[i:j])).tolist()}
 
 
 def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[tuple[list[str], list[str | None]]]:
@@ -104,7 +106,7 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, length: int =
     configure(docs.sparkSession)
 
     for number, (texts, ids) in enumerate(_blocks(benchmark, block_bytes)):
-        windows = SimpleNamespace(value=WindowSet(texts, ids, length))
+        windows = docs.sparkSession.sparkContext.broadcast(WindowSet(texts, ids, length))
 
         def mark(batch: pa.RecordBatch, windows=windows, again=number > 0) -> list[pa.Array]:
             words = _split(batch.column("text"))

@@ -4,7 +4,7 @@ Each source's documents queue in a fixed shuffled order, again from the start
 once they are through. A document finishes at a virtual time: the words of its
 source up to and including it, divided by the source's target. The mix takes
 documents by virtual finish time, over all sources, up to the total budget. At time 1
-a source has reached its own target, so none runs past it.
+every source reaches its own target, so that is about where the budget ends.
 
 Running totals never gather a source in one task: documents fall into buckets of
 bounded size by their place in the order, the buckets' totals are summed first,
@@ -59,7 +59,8 @@ def source_targets(sources: DataFrame, weights: tuple[float, ...], share: float,
 def _within_budget(queue: DataFrame, budget: float, rows: int) -> float:
     """Latest virtual finish time that the budget reaches, of rows (finish, size)."""
     buckets = max(1, rows // ROWS_PER_BUCKET)
-    binned = queue.withColumn("bucket", F.floor(F.col("finish") * buckets))
+    # The budget ends near time 1; what finishes after time 2 shares a bucket.
+    binned = queue.withColumn("bucket", F.floor(F.least(F.col("finish"), F.lit(2.0)) * buckets))
     totals = binned.groupBy("bucket").agg(F.sum("size").alias("total"))
     before = F.sum("total").over(Window.orderBy("bucket")) - F.col("total")
     last = (totals.withColumn("before", before).where(F.col("before") <= budget)
@@ -103,7 +104,7 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share:
                                        finish.alias("finish"), again.alias("again")), "source-queue")
 
     turns = F.explode(F.transform(F.sequence(F.lit(0), F.lit(most - 1)), lambda k: F.col("finish") + k * F.col("again")))
-    entries = queued.where("size > 0").select("size", turns.alias("finish")).where("finish <= 1")
+    entries = queued.where("size > 0").select("size", turns.alias("finish"))
     cut = _within_budget(entries, budget, n_docs)
     times = sum((F.when(F.col("finish") + F.lit(k) * F.col("again") <= cut, 1).otherwise(0) for k in range(most)), F.lit(0))
     taken = F.when(F.col("size") > 0, F.col("size") * times).otherwise(0).cast("long")

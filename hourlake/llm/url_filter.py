@@ -86,9 +86,9 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str]], sample_rows: int
     kinds = [r[0] for r in sample.select("label").distinct().collect()]
     if len(kinds) < 2:
         return ruled.withColumn("verdict", F.coalesce("verdict", F.lit(BLOCK if kinds == [1.0] else ALLOW)))
-    # How often each suffix was blocked, drawn towards one half where it is rare.
-    suffixes = materialize(sample.groupBy(F.col("_suffix").alias("_known")).agg(
-        ((F.sum("label") + 1) / (F.count("*") + 2)).alias("f_suffix")), "url-suffixes")
+    # How often each suffix was blocked among all labelled URLs, drawn towards one half where it is rare.
+    suffixes = materialize(ruled.where("verdict is not null").groupBy(F.substring_index("host", ".", -1).alias("_known")).agg(
+        ((F.count_if(F.col("verdict") == BLOCK) + 1) / (F.count("*") + 2)).alias("f_suffix")), "url-suffixes")
 
     def assembled(frame: DataFrame) -> DataFrame:
         joined = frame.join(suffixes, F.col("_suffix") == F.col("_known"), "left").fillna(0.5, ["f_suffix"])

@@ -150,9 +150,11 @@ def read_records(index: DataFrame, with_payload: bool = True) -> DataFrame:
                 types = [pa.int64(), pa.string(), pa.int64(), pa.int64(), pa.string(), pa.binary()]
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], schema.names)
 
-    # Stretches of an archive are read by different tasks, each in the order of place.
+    # Stretches of an archive are read by different tasks, each in the order of place. The
+    # number of tasks follows the bytes to read, not the small index.
     stretch = F.floor(F.col("offset") / (8 * READ_BYTES))
-    placed = index.select("archive", "offset", "length").repartition("archive", stretch)
+    tasks = 1 + (index.agg(F.sum("length")).first()[0] or 0) // (8 * READ_BYTES)
+    placed = index.select("archive", "offset", "length").repartition(tasks, "archive", stretch)
     return placed.sortWithinPartitions("archive", "offset").mapInArrow(read, schema)
 
 

@@ -131,3 +131,14 @@ def test_language_training_stays_finite_on_texts_of_one_word():
     model = train(shares, labels)
     assert np.isfinite(model.weights).all()
     assert [model.languages[i] for i in (shares @ model.weights).argmax(axis=1)] == labels
+
+
+def test_windows_of_a_large_benchmark_take_little_memory():
+    import pickle
+
+    from hourlake.llm.decontaminate import WindowSet
+
+    rng = random.Random(8)
+    texts = [" ".join(str(rng.randrange(10**5)) for _ in range(100)) for _ in range(3500)]  # about 2 MB
+    windows = WindowSet(texts, [str(i) for i in range(len(texts))], 10)
+    assert len(pickle.dumps(windows)) < 25 * sum(map(len, texts))
