@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hourlake import schemas
 from hourlake.session import materialize
 
 # Where a row was read from; unique and the same whenever the file is read.
@@ -36,8 +35,3 @@ def drop_copies(placed: DataFrame, stored: DataFrame | None = None) -> DataFrame
     again = materialize(again, "copies")
     again = F.broadcast(again) if again.count() <= BROADCAST_COPIES else again.hint("merge")
     return placed.join(again, list(PLACE), "left_anti").drop(*PLACE)
-
-
-def dedupe_payloads(payloads: DataFrame) -> DataFrame:
-    """One row per payload_id, all ten columns unchanged, for payloads from any source."""
-    return payloads.dropDuplicates(["payload_id"]).select(*schemas.PAYLOADS.fieldNames())
