@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourlake import schemas
+from hourlake import schemas, session
 from hourlake.operators import decode as decode_ops
 from hourlake.operators import hourly as hourly_ops
 from hourlake.operators import monitoring, reports
@@ -76,7 +76,8 @@ def start_latest_readings(stream: DataFrame, locations: DataFrame, variables: Se
     """Upsert every batch into the current readings and summarise the days it touches."""
     def process(batch: DataFrame, batch_id: int) -> None:
         decoded = decode_ops.decode(batch, variables)
-        store.upsert(hourly_ops.hourly_readings(decoded, locations, variables))
+        # Stored first: the merge goes over the rows several times, and bodies are to be parsed once.
+        store.upsert(session.materialize(hourly_ops.hourly_readings(decoded, locations, variables), "batch-rows"))
 
     run_until_caught_up(stream.writeStream.foreachBatch(process), checkpoint)
 
