@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hourlake import config
+from hourlake.operators import merge
 
 
 def _seconds_between(later: Column, earlier: Column) -> Column:
@@ -224,18 +225,19 @@ def location_coverage(decoded: DataFrame, current: DataFrame, locations: DataFra
                       F.coalesce(F.col("_hours"), F.lit(0)).cast("long").alias("hours"))
 
 
-def reading_revisions(rows: DataFrame, measures) -> DataFrame:
+def reading_revisions(rows: DataFrame, measures, tasks: int | None = None) -> DataFrame:
     """Location-hours delivered by two or more payloads, and whether they disagree.
 
     Two deliveries differ when any measure differs, NULL counting as a value of
     its own; a location-hour is revised when the smallest and largest tuple of
-    measures delivered for it differ.
+    measures delivered for it differ. Rows move to other tasks once.
     """
     tuple_ = F.struct(*[F.col(m) for m in measures])
-    per_payload = rows.groupBy("city_name", "timestamp", "payload_id").agg(
+    dealt = merge.by_day(rows.select("city_name", "timestamp", "date", "payload_id", *measures), tasks)
+    per_payload = dealt.groupBy("city_name", "timestamp", "date", "payload_id").agg(
         F.min("temperature_2m").alias("_tmin"), F.max("temperature_2m").alias("_tmax"),
         F.min(tuple_).alias("_lo"), F.max(tuple_).alias("_hi"))
-    agg = per_payload.groupBy("city_name", "timestamp").agg(
+    agg = per_payload.groupBy("city_name", "timestamp", "date").agg(
         F.count(F.lit(1)).alias("payloads"),
         F.min("_tmin").alias("min_temp"), F.max("_tmax").alias("max_temp"),
         F.min("_lo").alias("_lo"), F.max("_hi").alias("_hi"))
